@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 # English month abbreviations used in settlement file names such as 2026Jun1.
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
-# Leading or trailing white space: ASCII space characters, NEL and every Unicode separator.
-_EDGE_SPACE = r"^[\s\x{85}\p{Z}]+|[\s\x{85}\p{Z}]+$"
+# Leading or trailing white space: ASCII spaces, tabs and line breaks, NEL and every Unicode separator.
+_EDGE_SPACE = r"^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$"
 
 
 def _col(c: Column | str) -> Column:
