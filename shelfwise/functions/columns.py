@@ -116,8 +116,8 @@ def is_previous_period(earlier: Column | str, later: Column | str, unit: str = "
 
 
 def stamp_date(ts: Column | str, zone: str = "America/Los_Angeles") -> Column:
-    """The calendar date of an instant in a time zone."""
-    return F.to_date(F.from_utc_timestamp(_col(ts), zone))
+    """The calendar date in a time zone of a UTC wall-clock timestamp (timestamp_ntz)."""
+    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), _col(ts).cast("timestamp_ntz")))
 
 
 def rule_note(rule_type: Column | str) -> Column:

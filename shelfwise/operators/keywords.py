@@ -53,8 +53,31 @@ def _written(value: Column) -> Column:
     return F.struct(value.alias("v"))
 
 
-def rule_log(edits: DataFrame, bucket_width: int | None = None) -> DataFrame:
-    """One rule per rule-type edit, with the row's campaign, ad group, text and date just before it."""
+SELECTION_FIELDS = ["sel_campaign", "sel_ad_group"]
+CELL_FIELDS = ["w_campaign", "w_ad_group", "w_text", "w_date"]
+SELECTION_STATE = "recipient string, edit_seq bigint, sel_campaign struct<v:string>, sel_ad_group struct<v:string>"
+CELL_STATE = (
+    "recipient string, row_no bigint, edit_seq bigint, w_campaign struct<v:string>, "
+    "w_ad_group struct<v:string>, w_text struct<v:string>, w_date struct<v:date>"
+)
+
+
+def _last_writes(events: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
+    """Per key, the latest write of each field and the latest sequence number seen."""
+    return events.groupBy(*keys).agg(
+        F.max("edit_seq").alias("edit_seq"),
+        *[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("edit_seq"))).alias(f) for f in fields],
+    )
+
+
+def replay_rules(edits: DataFrame, selections: DataFrame | None = None, cells: DataFrame | None = None,
+                 bucket_width: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Replays edits after an optional prior state; returns (rules, selection state, cell state).
+
+    The state is what the workbook holds: per recipient the selected campaign
+    and ad group, per rule row its campaign, ad group, text and date cells.
+    Prior state must come from edits earlier in edit order than these.
+    """
     kw = {} if bucket_width is None else {"bucket_width": bucket_width}
     e = edits.select(*EDIT_COLUMNS)
 
@@ -65,7 +88,14 @@ def rule_log(edits: DataFrame, bucket_width: int | None = None) -> DataFrame:
         F.when(selecting & (F.col("row_no") == 1), _written(F.col("value"))).alias("sel_campaign"),
         F.when(selecting & (F.col("row_no") == 2), _written(F.col("value"))).alias("sel_ad_group"),
     )
-    texts = carry_forward(sel, ["recipient"], "edit_seq", ["sel_campaign", "sel_ad_group"], **kw).where(is_text_edit())
+    if selections is not None:
+        prior = selections.select(
+            "edit_seq", F.lit(None).cast("timestamp_ntz").alias("ts"), "recipient",
+            F.lit("").alias("sheet"), F.lit(0).cast("bigint").alias("row_no"), F.lit(0).alias("col_no"),
+            F.lit(None).cast("string").alias("value"), *SELECTION_FIELDS,
+        )
+        sel = prior.unionByName(sel)
+    texts = carry_forward(sel, ["recipient"], "edit_seq", SELECTION_FIELDS, **kw).where(is_text_edit())
 
     # Writes to each rule row's cells, from text edits and from direct cell edits.
     stamped = texts.select(
@@ -90,10 +120,12 @@ def rule_log(edits: DataFrame, bucket_width: int | None = None) -> DataFrame:
         *[F.lit(None).cast("struct<v:string>").alias(c) for c in ["w_campaign", "w_ad_group", "w_text"]],
         F.lit(None).cast("struct<v:date>").alias("w_date"),
     )
-    cells = stamped.unionByName(direct).unionByName(types)
-    fields = ["w_campaign", "w_ad_group", "w_text", "w_date"]
-    state = carry_forward(cells, ["recipient", "row_no"], "edit_seq", fields, **kw).where(F.col("rule_type").isNotNull())
-    return state.select(
+    writes = stamped.unionByName(direct)
+    if cells is not None:
+        writes = cells.select("edit_seq", "recipient", "row_no", F.lit(None).cast("string").alias("rule_type"),
+                              *CELL_FIELDS).unionByName(writes)
+    state = carry_forward(writes.unionByName(types), ["recipient", "row_no"], "edit_seq", CELL_FIELDS, **kw)
+    rules = state.where(F.col("rule_type").isNotNull()).select(
         "edit_seq", "recipient", "row_no",
         F.col("w_date.v").alias("rule_date"),
         F.col("w_campaign.v").alias("campaign"),
@@ -103,6 +135,14 @@ def rule_log(edits: DataFrame, bucket_width: int | None = None) -> DataFrame:
         rule_note("rule_type").alias("note"),
         rule_is_exact("rule_type").alias("exact"),
     )
+    new_selections = _last_writes(sel.select("recipient", "edit_seq", *SELECTION_FIELDS), ["recipient"], SELECTION_FIELDS)
+    new_cells = _last_writes(writes.select("recipient", "row_no", "edit_seq", *CELL_FIELDS), ["recipient", "row_no"], CELL_FIELDS)
+    return rules, new_selections, new_cells
+
+
+def rule_log(edits: DataFrame, bucket_width: int | None = None) -> DataFrame:
+    """One rule per rule-type edit, with the row's campaign, ad group, text and date just before it."""
+    return replay_rules(edits, bucket_width=bucket_width)[0]
 
 
 def exact_matches(weekly: DataFrame, rules: DataFrame) -> DataFrame:
