@@ -58,7 +58,8 @@ def transaction_gate(batches: list[TransactionBatch], mark: dt.date, as_of: dt.d
     if mark >= as_of - dt.timedelta(days=1):
         return None
     start = mark + dt.timedelta(days=1)
-    candidates = [b for b in batches if b.period_start == start and b.period_end is not None]
+    # A name whose end precedes its start carries no period and is never admitted.
+    candidates = [b for b in batches if b.period_start == start and b.period_end is not None and b.period_end >= start]
     return max(candidates, key=lambda b: (b.period_end, b.batch)) if candidates else None
 
 

@@ -9,6 +9,7 @@ behind the mark and is never admitted again.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ class _Ledger:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.store = VersionedTable(spark, path)
+        self._meta = self.store.meta()
 
     def _schema(self) -> str:
         return ", ".join([f"{k} string" for k in self.keys] + [f"{c} {t}" for c, t in self.measures.items()])
@@ -46,22 +48,58 @@ class _Ledger:
         """Starts an empty ledger at a mark, unless it already has versions."""
         if self.store.latest() is None:
             empty = self.spark.createDataFrame([], self._schema())
-            self.store.commit({"totals": empty}, {"feed": self.feed, "loaded_through": mark, "files": []})
+            self._meta = {"feed": self.feed, "loaded_through": mark, "files": []}
+            self.store.commit({"totals": empty}, self._meta)
 
     def mark(self) -> dt.date | None:
-        meta = self.store.meta()
-        return None if meta is None else _date(meta["loaded_through"])
+        return None if self._meta is None else _date(self._meta["loaded_through"])
 
     def files(self) -> list[str]:
-        meta = self.store.meta()
-        return [] if meta is None else list(meta["files"])
+        return [] if self._meta is None else list(self._meta["files"])
 
     def totals(self) -> DataFrame:
         return self.store.read("totals")
 
-    def _commit(self, batch_totals: DataFrame, file_name: str, mark: dt.date) -> None:
+    def _commit(self, batch_totals: DataFrame, file_names: list[str], mark: dt.date) -> None:
         new = accumulate(self.totals(), batch_totals, self.keys, self.measures)
-        self.store.commit({"totals": new}, {"feed": self.feed, "loaded_through": mark, "files": self.files() + [file_name]})
+        meta = {"feed": self.feed, "loaded_through": mark, "files": self.files() + file_names}
+        self.store.commit({"totals": new}, meta)
+        self._meta = json.loads(json.dumps(meta, default=str))
+
+    def _gate(self, metadata: list, mark: dt.date, as_of: dt.date):
+        raise NotImplementedError
+
+    def _totals(self, rows: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def _name(self, admitted) -> str:
+        raise NotImplementedError
+
+    def _mark_after(self, admitted) -> dt.date:
+        raise NotImplementedError
+
+    def plan(self, metadata: list, as_of: dt.date, limit: int | None = None) -> list:
+        """The files the gate admits in turn from the current mark (metadata only, no data read)."""
+        admitted, mark = [], self.mark()
+        while limit is None or len(admitted) < limit:
+            nxt = self._gate(metadata, mark, as_of)
+            if nxt is None:
+                break
+            admitted.append(nxt)
+            mark = self._mark_after(nxt)
+        return admitted
+
+    def fold(self, rows: DataFrame, admitted: list) -> None:
+        """Adds the admitted files' rows to the totals as one version, with the last file's mark."""
+        if admitted:
+            names = [self._name(a) for a in admitted]
+            self._commit(self._totals(rows.where(F.col(self.file_column).isin(names))), names, self._mark_after(admitted[-1]))
+
+    def step(self, rows: DataFrame, metadata: list, as_of: dt.date):
+        """Admits and folds at most one file; returns it, or None."""
+        admitted = self.plan(metadata, as_of, limit=1)
+        self.fold(rows, admitted)
+        return admitted[0] if admitted else None
 
 
 class TransactionLedger(_Ledger):
@@ -70,14 +108,20 @@ class TransactionLedger(_Ledger):
     feed = "transaction"
     keys = ["sku"]
     measures = TRANSACTION_MEASURES
+    file_column = "batch"
 
-    def step(self, rows: DataFrame, batches: list[gates.TransactionBatch], as_of: dt.date):
-        """Admits and folds at most one batch; returns it, or None."""
-        admitted = gates.transaction_gate(batches, self.mark(), as_of)
-        if admitted is not None:
-            batch_rows = rows.where(F.col("batch") == admitted.batch)
-            self._commit(sku_totals(batch_sku_net(batch_rows)), admitted.batch, admitted.period_end)
-        return admitted
+    def _gate(self, metadata, mark, as_of):
+        return gates.transaction_gate(metadata, mark, as_of)
+
+    def _totals(self, rows):
+        # Refunds net against orders per (batch, sku) before batches are added up.
+        return sku_totals(batch_sku_net(rows))
+
+    def _name(self, admitted):
+        return admitted.batch
+
+    def _mark_after(self, admitted):
+        return admitted.period_end
 
 
 class StorageLedger(_Ledger):
@@ -86,13 +130,19 @@ class StorageLedger(_Ledger):
     feed = "storage"
     keys = ["asin"]
     measures = STORAGE_MEASURES
+    file_column = "file_name"
 
-    def step(self, rows: DataFrame, files: list[gates.StorageFile], as_of: dt.date):
-        admitted = gates.storage_gate(files, self.mark(), as_of)
-        if admitted is not None:
-            file_rows = rows.where(F.col("file_name") == admitted.file_name)
-            self._commit(asin_storage_totals(file_rows), admitted.file_name, admitted.month)
-        return admitted
+    def _gate(self, metadata, mark, as_of):
+        return gates.storage_gate(metadata, mark, as_of)
+
+    def _totals(self, rows):
+        return asin_storage_totals(rows)
+
+    def _name(self, admitted):
+        return admitted.file_name
+
+    def _mark_after(self, admitted):
+        return admitted.month
 
 
 class FeeLedger:
@@ -122,10 +172,12 @@ class FeeLedger:
 
 
 def catch_up(ledger: _Ledger, rows: DataFrame, metadata: list, as_of: dt.date) -> list[tuple]:
-    """Repeats the ledger's gate until nothing is admitted; returns (step, file, mark) per load."""
-    steps = []
-    while True:
-        admitted = ledger.step(rows, metadata, as_of)
-        if admitted is None:
-            return steps
-        steps.append((len(steps) + 1, ledger.files()[-1], ledger.mark()))
+    """Repeats the ledger's gate until nothing is admitted and folds the admitted files.
+
+    The gate sequence depends on file metadata only, so it is worked out first;
+    the admitted files are then added in one aggregation and committed as one
+    version with the final mark. Returns (step, file, mark after it) per file.
+    """
+    admitted = ledger.plan(metadata, as_of)
+    ledger.fold(rows, admitted)
+    return [(i, ledger._name(a), ledger._mark_after(a)) for i, a in enumerate(admitted, start=1)]

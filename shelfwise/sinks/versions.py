@@ -7,7 +7,7 @@ is complete, so a crash mid-write leaves the previous version in force, and a
 path being read is never overwritten.
 
     <path>/v=000003/<part>/      Parquet
-    <path>/v=000003/_meta/       JSON, one row; its _SUCCESS marks the commit
+    <path>/v=000003/_meta/       meta.json, then _SUCCESS, which marks the commit
 """
 
 from __future__ import annotations
@@ -64,8 +64,26 @@ class VersionedTable:
         version = self.latest() if version is None else version
         if version is None:
             return None
-        row = self.spark.read.text(f"{self._dir(version)}/_meta").first()
-        return json.loads(row.value)
+        jvm = self.spark.sparkContext._jvm
+        p, fs = self._fs_path(f"{self._dir(version)}/_meta/meta.json")
+        stream = fs.open(p)
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return json.loads(reader.readLine())
+        finally:
+            stream.close()
+
+    def _write_meta(self, base: str, meta: dict) -> None:
+        """The metadata record, then the marker that commits the version."""
+        text = json.dumps(meta, default=str).encode("utf-8")
+        p, fs = self._fs_path(f"{base}/_meta/meta.json")
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(text))
+        finally:
+            out.close()
+        marker, _ = self._fs_path(f"{base}/_meta/_SUCCESS")
+        fs.create(marker, True).close()
 
     def commit(self, parts: dict[str, DataFrame], meta: dict, version: int | None = None,
                partition_by: dict[str, list[str]] | None = None) -> int:
@@ -83,6 +101,5 @@ class VersionedTable:
             if cols:
                 writer = writer.partitionBy(*cols)
             writer.parquet(f"{base}/{name}")
-        record = self.spark.createDataFrame([(json.dumps(meta, default=str),)], "value string")
-        record.coalesce(1).write.mode("overwrite").text(f"{base}/_meta")
+        self._write_meta(base, meta)
         return version
