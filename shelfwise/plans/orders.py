@@ -53,10 +53,16 @@ def promotion_order_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct orders per asin and day among valid lines, by HyperLogLog++ (1% relative error)."""
+    """Distinct orders per asin and purchase day among valid lines.
+
+    The count is exact: an (asin, day) holds few orders, and there a single
+    HyperLogLog register collision is already an error of several percent.
+    Spark plans the distinct count as two aggregations, the first on
+    (asin, day, order_id), so no group is gathered in one task.
+    """
     v = od.valid_orders(_orders(spark, root)).where(F.col("asin").isNotNull())
     return v.groupBy("asin", F.col("purchase_day").alias("day")).agg(
-        F.approx_count_distinct("order_id", 0.01).cast("double").alias("orders")
+        F.count_distinct("order_id").cast("double").alias("orders")
     )
 
 
