@@ -194,3 +194,8 @@ def heavy_hitter_terms(spark: SparkSession, root: str, share: float = 0.01) -> D
         .where(F.col("impressions") >= F.col("total_impressions") * F.lit(share))
         .select("search_term", "impressions")
     )
+
+
+def ad_group_weekly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly totals per campaign and ad group, the level at which reps set negative keywords."""
+    return ad.summarize(weekly_table(spark, root), ["campaign", "ad_group"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import keywords as kw
 from shelfwise.plans.advertising import rep_weekly_extract
@@ -43,3 +44,15 @@ def phrase_rule_matches(spark: SparkSession, root: str) -> DataFrame:
 def negative_keyword_notes(spark: SparkSession, root: str) -> DataFrame:
     """Each rep's weekly rows with the note of the latest matching rule they entered."""
     return kw.notes(rep_weekly_extract(spark, root), kw.rule_log(_edits(spark, root)))
+
+
+def noted_term_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Per rep and note, the weekly terms, spend and sales: what each kind of rule is holding back."""
+    weekly = rep_weekly_extract(spark, root)
+    noted = kw.notes(weekly, kw.rule_log(_edits(spark, root)))
+    joined = weekly.join(noted.select(*kw.WEEKLY_KEYS, "note"), kw.WEEKLY_KEYS)
+    return joined.groupBy("recipient", "note").agg(
+        F.count(F.lit(1)).cast("bigint").alias("terms"),
+        F.sum("ads_cost").cast("decimal(18,2)").alias("ads_cost"),
+        F.sum(F.col("same_sales") + F.col("other_sales")).cast("decimal(18,2)").alias("sales"),
+    )
