@@ -154,20 +154,38 @@ def exact_matches(weekly: DataFrame, rules: DataFrame) -> DataFrame:
     return w.join(r, ["recipient", "campaign", "ad_group", "search_term"]).select(*WEEKLY_KEYS, "edit_seq", "note")
 
 
+GRAM = 4
+GROUP_KEYS = ["recipient", "campaign", "ad_group"]
+
+
+def _grams(text: Column, k: int) -> Column:
+    """The distinct substrings of length k of a text (the text itself when shorter)."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - k + 1, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, k)))
+
+
 def phrase_matches(weekly: DataFrame, rules: DataFrame) -> DataFrame:
     """Weekly rows whose search term contains a phrase rule's text (case-sensitive substring).
 
-    The join is on recipient, campaign and ad group, with the substring test as
-    its residual condition, so only rules of the row's own ad group are tried.
+    Blocking on q-grams keeps the join from pairing every term with every rule
+    of its ad group: each term is expanded into its distinct substrings of
+    length 1..GRAM (linear in its length), each rule is keyed by its first GRAM
+    characters (or its whole text when shorter), and only terms holding that
+    key are tested with the exact substring check. An empty rule text is
+    contained in every term, so it is joined to its whole ad group.
     """
-    r = rules.where(~F.col("exact")).select("recipient", "campaign", "ad_group", "rule_text", "edit_seq", "note")
+    r = rules.where(~F.col("exact")).select(*GROUP_KEYS, "rule_text", "edit_seq", "note")
     w = weekly.select(*WEEKLY_KEYS)
-    # An empty rule text is contained in every term, so it matches the whole ad group.
-    cond = (
-        (w.recipient == r.recipient) & (w.campaign == r.campaign) & (w.ad_group == r.ad_group)
-        & w.search_term.contains(r.rule_text)
-    )
-    return w.join(r, cond).select(*[w[c] for c in WEEKLY_KEYS], r.edit_seq, r.note)
+    keyed = r.where(F.length("rule_text") > 0).withColumn("k", F.least(F.length("rule_text"), F.lit(GRAM)))
+    keyed = keyed.withColumn("gram", F.substring("rule_text", 1, GRAM))
+    grams = w.select(
+        *WEEKLY_KEYS,
+        F.explode(F.array(*[F.struct(F.lit(k).alias("k"), _grams(F.col("search_term"), k).alias("g")) for k in range(1, GRAM + 1)])).alias("kg"),
+    ).select(*WEEKLY_KEYS, F.col("kg.k").alias("k"), F.explode("kg.g").alias("gram"))
+    candidates = grams.join(keyed, GROUP_KEYS + ["k", "gram"])
+    blocked = candidates.where(F.col("search_term").contains(F.col("rule_text"))).select(*WEEKLY_KEYS, "edit_seq", "note")
+    empty = w.join(r.where(F.col("rule_text") == "").select(*GROUP_KEYS, "edit_seq", "note"), GROUP_KEYS)
+    return blocked.unionByName(empty.select(*WEEKLY_KEYS, "edit_seq", "note"))
 
 
 def latest_rule_per_row(matches: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import advertising as ad
+from shelfwise.session import checkpoint_root
 from shelfwise.sources import read_table
 
 SNAPSHOTS = "term_snapshots"
@@ -183,17 +184,15 @@ def approx_cpc_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def heavy_hitter_terms(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
     """Search terms holding at least `share` of all impressions gained over the history.
 
-    Per-term totals are aggregated once; the grand total is a one-row
-    aggregate of those totals, joined back by broadcast.
+    Per-term totals are aggregated once and checkpointed to the shared
+    checkpoint folder, so the grand total and the filter read them back
+    instead of recomputing the deltas.
     """
+    checkpoint_root(spark)
     deltas = ad.snapshot_deltas(spark, _snapshots(spark, root))
-    per_term = deltas.groupBy("search_term").agg(F.sum("impressions").cast("bigint").alias("impressions"))
-    total = per_term.agg(F.sum("impressions").alias("total_impressions"))
-    return (
-        per_term.crossJoin(F.broadcast(total))
-        .where(F.col("impressions") >= F.col("total_impressions") * F.lit(share))
-        .select("search_term", "impressions")
-    )
+    per_term = deltas.groupBy("search_term").agg(F.sum("impressions").cast("bigint").alias("impressions")).checkpoint()
+    total = per_term.agg(F.sum("impressions")).first()[0] or 0
+    return per_term.where(F.col("impressions") >= F.lit(total) * F.lit(share))
 
 
 def ad_group_weekly_summary(spark: SparkSession, root: str) -> DataFrame:

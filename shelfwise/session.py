@@ -30,19 +30,20 @@ def build_session(master: str | None = None, app_name: str = "shelfwise", conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
-    Jobs keep their state, versions and stream checkpoints below it. Only a
-    local session without the setting gets a folder of its own.
+    Jobs keep their state, versions, stream checkpoints and DataFrame
+    checkpoints below it. Only a local session without the setting gets a
+    folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
-    root = tempfile.mkdtemp(prefix="shelfwise-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    context_dir = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or context_dir
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
+        root = tempfile.mkdtemp(prefix="shelfwise-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not context_dir:
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def work_path(spark: SparkSession, job: str) -> str:

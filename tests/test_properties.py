@@ -112,3 +112,16 @@ def test_deltas_of_a_steadily_growing_term_add_up(spark):
     snaps = growing_snapshots(spark, [10, 15, 40, 41, 90])
     deltas = ad.snapshot_deltas(spark, snaps)
     assert sum(r.impressions for r in deltas.collect()) == 90 - 10
+
+
+@SPARK_SETTINGS
+@given(st.lists(st.text(alphabet="ab é", max_size=9), min_size=1, max_size=8),
+       st.lists(st.text(alphabet="ab é", max_size=6), min_size=1, max_size=6))
+def test_phrase_matching_equals_substring_test(spark, terms, texts):
+    weekly = spark.createDataFrame([("r", "C", "G", "k", "BROAD", t) for t in dict.fromkeys(terms)],
+                                   "recipient string, campaign string, ad_group string, keyword string, match_type string, search_term string")
+    rules = spark.createDataFrame([(i, "r", "C", "G", t, "Negative", False) for i, t in enumerate(texts)],
+                                  "edit_seq bigint, recipient string, campaign string, ad_group string, rule_text string, note string, exact boolean")
+    got = sorted((r.search_term, r.edit_seq) for r in kw.phrase_matches(weekly, rules).collect())
+    want = sorted((t, i) for t in dict.fromkeys(terms) for i, x in enumerate(texts) if x in t)
+    assert got == want
