@@ -21,7 +21,6 @@ from shelfwise.operators.frames import collect_bounded, metadata_frame
 
 TERM_KEYS = ["campaign", "ad_group", "keyword", "match_type", "search_term"]
 SLICE_KEYS = TERM_KEYS + ["first_day"]
-COUNT_COLUMNS = ["impressions", "clicks", "same_transactions", "other_transactions"]
 MONEY_COLUMNS = ["ads_cost", "same_sales", "other_sales"]
 COUNTERS = ["impressions", "clicks", "ads_cost", "same_transactions", "same_sales", "other_transactions", "other_sales"]
 # Whole lines, so exact repeats are recognised on every column the file carries.

@@ -22,7 +22,3 @@ def collect_bounded(df: DataFrame, limit: int = MAX_BROADCAST_ROWS, what: str =
     if len(rows) > limit:
         raise ValueError(f"{what} has more than {limit} rows; it is not metadata")
     return rows
-
-
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -44,8 +44,16 @@ def is_type_edit() -> Column:
 
 
 def route_edits(edits: DataFrame) -> DataFrame:
-    """Labels each edit 'text', 'type' or 'ignored', as the workbook's edit trigger routes them."""
-    route = F.when(is_text_edit(), "text").when(is_type_edit(), "type").otherwise("ignored")
+    """Labels each edit 'text', 'type' or 'ignored', as the workbook's edit trigger routes them.
+
+    The trigger skips only the header row (row 1) of the rules tab.
+    """
+    on_tab = (F.col("sheet") == RULES_TAB) & (F.col("row_no") != 1) & _non_empty(F.col("value"))
+    route = (
+        F.when(on_tab & (F.col("col_no") == TEXT_COLUMN), "text")
+        .when(on_tab & (F.col("col_no") == TYPE_COLUMN), "type")
+        .otherwise("ignored")
+    )
     return edits.select("edit_seq", "recipient", "sheet", "row_no", "col_no", "value", route.alias("route"))
 
 
@@ -55,11 +63,6 @@ def _written(value: Column) -> Column:
 
 SELECTION_FIELDS = ["sel_campaign", "sel_ad_group"]
 CELL_FIELDS = ["w_campaign", "w_ad_group", "w_text", "w_date"]
-SELECTION_STATE = "recipient string, edit_seq bigint, sel_campaign struct<v:string>, sel_ad_group struct<v:string>"
-CELL_STATE = (
-    "recipient string, row_no bigint, edit_seq bigint, w_campaign struct<v:string>, "
-    "w_ad_group struct<v:string>, w_text struct<v:string>, w_date struct<v:date>"
-)
 
 
 def _last_writes(events: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:

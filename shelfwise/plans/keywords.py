@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import keywords as kw
 from shelfwise.plans.advertising import rep_weekly_extract
+from shelfwise.session import checkpoint_root
 from shelfwise.sources import read_table
 
 EDITS = "sheet_edits"
@@ -41,15 +42,27 @@ def phrase_rule_matches(spark: SparkSession, root: str) -> DataFrame:
     return kw.phrase_matches(rep_weekly_extract(spark, root), kw.rule_log(_edits(spark, root)))
 
 
+def _weekly_and_rules(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The reps' weekly rows and the rule log, each computed once and checkpointed.
+
+    Both are read by the exact and the phrase matching and by the final join;
+    checkpointing them to the shared checkpoint folder cuts the lineage so they
+    are not recomputed for each reader.
+    """
+    checkpoint_root(spark)
+    return rep_weekly_extract(spark, root).checkpoint(), kw.rule_log(_edits(spark, root)).checkpoint()
+
+
 def negative_keyword_notes(spark: SparkSession, root: str) -> DataFrame:
     """Each rep's weekly rows with the note of the latest matching rule they entered."""
-    return kw.notes(rep_weekly_extract(spark, root), kw.rule_log(_edits(spark, root)))
+    weekly, rules = _weekly_and_rules(spark, root)
+    return kw.notes(weekly, rules)
 
 
 def noted_term_spend(spark: SparkSession, root: str) -> DataFrame:
     """Per rep and note, the weekly terms, spend and sales: what each kind of rule is holding back."""
-    weekly = rep_weekly_extract(spark, root)
-    noted = kw.notes(weekly, kw.rule_log(_edits(spark, root)))
+    weekly, rules = _weekly_and_rules(spark, root)
+    noted = kw.notes(weekly, rules)
     joined = weekly.join(noted.select(*kw.WEEKLY_KEYS, "note"), kw.WEEKLY_KEYS)
     return joined.groupBy("recipient", "note").agg(
         F.count(F.lit(1)).cast("bigint").alias("terms"),

@@ -8,7 +8,15 @@ import glob
 import os
 from decimal import Decimal as D
 
-from shelfwise.schemas import FEE_HEADERS, SEARCH_TERM_HEADERS, SETTLEMENT_HEADERS, STORAGE_HEADERS
+from shelfwise.schemas import (
+    FEE_HEADERS,
+    ORDER_HEADERS,
+    SEARCH_TERM_HEADERS,
+    SETTLEMENT_HEADERS,
+    SKU_SPEND_HEADERS,
+    STORAGE_HEADERS,
+    UTF_8,
+)
 from shelfwise.sinks import VersionedTable, export_csv, publish_by_recipient, update_column
 from shelfwise.sources.reports import classify_reports, report_manifest, scan_preamble_csv, scan_report_tsv
 
@@ -113,3 +121,14 @@ def test_versioned_table_commits_and_reads_back(spark, tmp_dir):
     assert store.versions() == [1, 2]
     assert store.meta() == {"loaded_through": "2017-09-02"}
     assert store.read("totals").first().v == 2
+
+
+def test_order_and_ad_spend_reports_by_header_name(spark, tmp_dir):
+    header = ["ship-state", "asin", "amazon-order-id", "quantity", "sales-channel", "purchase-date", "order-status", "sku", "item-price"]
+    write_tsv(f"{tmp_dir}/orders.txt", header, [["WA", "X", "o1", "2", "Amazon.com", "2017-09-01T23:30:00-07:00", "", "s", "1,019.98"]], UTF_8)
+    r = scan_report_tsv(spark, [f"{tmp_dir}/orders.txt"], ORDER_HEADERS, encoding=UTF_8).first()
+    # An empty cell is the only text read as null.
+    assert (r.order_id, r.asin, r.quantity, r.item_price, r.order_status) == ("o1", "X", 2, D("1019.98"), None)
+    write_tsv(f"{tmp_dir}/sp-sku-performance-report-2017-09-08-1.txt", ["Campaign Name", "SKU", "Total Spend"], [["C", "s", "3.10"]])
+    r = scan_report_tsv(spark, [f"{tmp_dir}/sp-sku-performance-report-2017-09-08-1.txt"], SKU_SPEND_HEADERS).first()
+    assert (r.advertised_sku, r.total_spend) == ("s", D("3.10"))
