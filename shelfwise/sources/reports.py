@@ -138,3 +138,12 @@ def scan_preamble_csv(spark: SparkSession, paths: list[str], headers: dict[str,
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def scan_sheet_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """A tab exported as headered CSV; a span of columns by header name. Short rows read as nulls."""
+    df = spark.read.option("header", "true").option("mode", "PERMISSIVE").option("quote", '"').option("escape", '"').csv(path)
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    return df.select(*[F.col(f"`{c}`") for c in columns])
