@@ -18,7 +18,9 @@ ASSIGNMENTS = "rep_campaigns"
 
 
 def _snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, SNAPSHOTS, ad.SNAPSHOT_COLUMNS)
+    """Snapshot lines; currency and portfolio only when the table carries them (clean loads drop them)."""
+    table = read_table(spark, root, SNAPSHOTS)
+    return table.select(*[c for c in ad.SNAPSHOT_COLUMNS if c in table.columns])
 
 
 def _week(spark: SparkSession, root: str, n: int = 7) -> ad.Week:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import re
 
 from compare import normalized
 from shelfwise.plans import advertising, inventory, orders, publish
@@ -52,3 +53,17 @@ def test_inventory_update_commits_stock_and_queue_together(spark, sf001, tmp_dir
     version = inventory.commit_inventory_update(spark, sf001, store.path)
     assert {r.status for r in store.read("queue", version).collect()} == {"Update"}
     assert store.read("stock", version).count() == inventory.stock_after_shipments(spark, sf001).count()
+
+
+def test_reports_prune_the_partitioned_clean_table(spark, sf001, tmp_dir):
+    from shelfwise.plans import ingest
+
+    clean = ingest.ingest_term_snapshots(spark, sf001, f"{tmp_dir}/load")
+    clean.write.partitionBy("file_name").parquet(f"{tmp_dir}/lake/term_snapshots.parquet")
+    clean.write.parquet(f"{tmp_dir}/flat/term_snapshots.parquet")
+    weekly = advertising.search_term_weekly(spark, f"{tmp_dir}/lake")
+    assert normalized(tuple(r) for r in weekly.collect()) == normalized(
+        tuple(r) for r in advertising.search_term_weekly(spark, f"{tmp_dir}/flat").collect())
+    plan = weekly._jdf.queryExecution().executedPlan().toString()
+    # The week's seven file names prune the scan to their partitions.
+    assert re.search(r"PartitionFilters: \[[^\]]*file_name#\d+ IN \(", plan)
