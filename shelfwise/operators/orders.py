@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import purchase_day, strip_text
+from shelfwise.operators.frames import collect_bounded
 
 MAIN_CHANNEL = "Amazon.com"
 
@@ -34,7 +35,7 @@ def daily_units(orders: DataFrame) -> DataFrame:
 
 def observed_days(daily: DataFrame) -> list:
     """The pivot labels: days with at least one row, ascending. One per calendar day."""
-    return [r.day for r in daily.select("day").distinct().orderBy("day").collect()]
+    return sorted(r.day for r in collect_bounded(daily.select("day").distinct(), what="pivot days"))
 
 
 def pivot_daily_units(daily: DataFrame, days: list) -> DataFrame:

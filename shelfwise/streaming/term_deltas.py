@@ -43,7 +43,9 @@ def search_term_delta_stream(spark: SparkSession, root: str, target: str | None
     def step(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         prev = previous_version(state, batch_id)
-        known = {} if prev is None else {r.file_name: r.snapshot_date for r in state.read("files", prev).collect()}
+        known = {}
+        if prev is not None:
+            known = {r.file_name: r.snapshot_date for r in collect_bounded(state.read("files", prev), what="known files")}
         landed = collect_bounded(batch.groupBy("file_name").agg(F.max("last_day").alias("d")), what="landed files")
         new = {r.file_name: r.d for r in landed}
         slices = ad.term_slices(spark, batch, [(n, i, d) for i, (n, d) in enumerate(sorted(new.items()), 1)])
@@ -80,7 +82,7 @@ def published_deltas(spark: SparkSession, state: VersionedTable, deltas_path: st
     latest = state.read("files")
     if latest is None or not path_exists(spark, deltas_path):
         return spark.createDataFrame([], schema).select(*ad.DELTA_COLUMNS)
-    pairs = current_pairs([(r.file_name, r.snapshot_date) for r in latest.collect()])
+    pairs = current_pairs([(r.file_name, r.snapshot_date) for r in collect_bounded(latest, what="known files")])
     pair_frame = metadata_frame(spark, pairs, "newer_file string, older_file string")
     deltas = spark.read.schema(schema).parquet(deltas_path)
     return deltas.join(pair_frame, ["newer_file", "older_file"], "left_semi").select(*ad.DELTA_COLUMNS)

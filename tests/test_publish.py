@@ -67,3 +67,28 @@ def test_reports_prune_the_partitioned_clean_table(spark, sf001, tmp_dir):
     plan = weekly._jdf.queryExecution().executedPlan().toString()
     # The week's seven file names prune the scan to their partitions.
     assert re.search(r"PartitionFilters: \[[^\]]*file_name#\d+ IN \(", plan)
+
+
+def test_refresh_run_commits_fees_with_their_date(spark, sf001, tmp_dir):
+    import datetime as dt
+
+    from shelfwise.operators.incremental import FeeLedger
+    from shelfwise.plans import ledgers
+
+    run = {r.feed: r for r in ledgers.ledger_refresh_run(spark, sf001, ledger_path=f"{tmp_dir}/ledgers").collect()}
+    fees = FeeLedger(spark, f"{tmp_dir}/ledgers/fees")
+    assert fees.mark() == dt.date(2026, 7, 28) == run["fee"].loaded_through
+    assert fees.store.meta()["files"] == [run["fee"].admitted_file]
+    want = ledgers.fee_refresh(spark, sf001, run["fee"].admitted_file)
+    assert normalized(tuple(r) for r in fees.fees().collect()) == normalized(tuple(r) for r in want.collect())
+    again = {r.feed: r for r in ledgers.ledger_refresh_run(spark, sf001, ledger_path=f"{tmp_dir}/ledgers").collect()}
+    assert again["fee"].admitted_file is None
+
+
+def test_weekly_ignores_shuffle_partitioning(spark, sf001):
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    one = normalized(tuple(r) for r in advertising.search_term_weekly(spark, sf001).collect())
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    many = normalized(tuple(r) for r in advertising.search_term_weekly(spark, sf001).collect())
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert one == many
