@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions import ratio_2dp
 from shelfwise.operators import gates
 from shelfwise.operators import ledgers as lg
 from shelfwise.operators.incremental import FeeLedger, StorageLedger, TransactionLedger, catch_up
+from shelfwise.operators.orders import valid_orders
 from shelfwise.session import work_path
 from shelfwise.sources import read_table
 
@@ -100,8 +102,6 @@ def fee_refresh(spark: SparkSession, root: str, file: str | None = None, as_of:
 
 def fee_change_history(spark: SparkSession, root: str) -> DataFrame:
     """Per asin, each file (in name order) whose price differs from the latest earlier non-null price."""
-    from pyspark.sql import Window
-
     per_file = lg.one_row_per_asin(lg.fee_report_rows(read_table(spark, root, FEES)), by=["file_name"])
     priced = per_file.where(F.col("sales_price").isNotNull())
     w = Window.partitionBy("asin").orderBy("file_name")
@@ -262,3 +262,27 @@ def refund_rate_by_sku(spark: SparkSession, root: str) -> DataFrame:
     return per.withColumn(
         "refund_rate", F.when(F.col("sold") != 0, F.col("returned").cast("double") / F.col("sold").cast("double"))
     )
+
+
+def asin_weekly_ad_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per ASIN and Monday-start week: ad spend, valid order sales and their ratio (total cost of sales).
+
+    Spend comes from the advertised-product reports by their start date,
+    sales from valid order lines by purchase day; both are summed per
+    (asin, week) before they meet, so the join is between small aggregates.
+    """
+    ads = read_table(spark, root, ADS, ["advertised_asin", "start_date", "total_spend"])
+    spend = ads.groupBy(
+        F.col("advertised_asin").alias("asin"), F.date_trunc("week", "start_date").cast("date").alias("week_start")
+    ).agg(F.sum("total_spend").alias("ad_spend"))
+    lines = valid_orders(read_table(spark, root, "order_report", ["asin", "purchase_date", "order_status", "sales_channel", "item_price"]))
+    sales = lines.where(F.col("asin").isNotNull() & F.col("purchase_day").isNotNull()).groupBy(
+        "asin", F.date_trunc("week", "purchase_day").cast("date").alias("week_start")
+    ).agg(F.sum("item_price").alias("sales"))
+    j = spend.join(sales, ["asin", "week_start"], "full")
+    out = j.select(
+        "asin", "week_start",
+        F.coalesce("ad_spend", F.lit(0)).cast("decimal(18,2)").alias("ad_spend"),
+        F.coalesce("sales", F.lit(0)).cast("decimal(18,2)").alias("sales"),
+    )
+    return out.withColumn("ad_share", ratio_2dp("ad_spend", "sales"))
