@@ -152,12 +152,11 @@ class Week:
     """The n newest files: their order, snapshot dates and slices."""
 
     def __init__(self, spark: SparkSession, snapshots: DataFrame, n: int = 7):
-        # One pass over two columns gives every file's name and snapshot date;
-        # the week's rows are then read with the file names pushed to the scan.
-        every = file_order(spark, snapshots)
-        chosen = every[-n:] if n > 0 else []
-        self.names = [name for name, _, _ in reversed(chosen)]
-        self.order = [(name, rank, day) for rank, (name, _, day) in enumerate(chosen, start=1)]
+        # File names alone pick the week (a partition listing on a table
+        # partitioned by file); snapshot dates are then read from those files
+        # only, with the names pushed to the scan.
+        self.names = latest_file_names(snapshots, n) if n > 0 else []
+        self.order = file_order(spark, snapshots, self.names) if self.names else []
         self.rows = snapshots.where(F.col("file_name").isin(self.names))
         self.spark = spark
 
