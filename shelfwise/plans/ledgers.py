@@ -174,12 +174,6 @@ class LedgerSet:
         self.storage.seed(storage_mark)
         self.transactions.seed(transaction_mark)
 
-    def transaction_view(self, root: str) -> DataFrame:
-        return lg.transaction_view(_catalog(self.spark, root), self.transactions.totals())
-
-    def storage_view(self, root: str) -> DataFrame:
-        return lg.storage_view(read_table(self.spark, root, CATALOG, ["row_no", "sid", "asin"]), self.storage.totals())
-
 
 def run_catchup(spark: SparkSession, root: str, ledgers: LedgerSet, as_of: dt.date = DEFAULT_AS_OF) -> list[tuple]:
     """Catches the storage and transaction ledgers up; returns (feed, step, file, mark) rows."""
