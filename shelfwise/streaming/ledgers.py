@@ -32,10 +32,16 @@ from shelfwise.streaming.runner import path_exists, run_available, write_partiti
 
 
 def _stage(spark: SparkSession, root: str, table: str, key: str, staging: str, checkpoint: str,
-           max_files_per_trigger: int | None) -> DataFrame | None:
+           max_files_per_trigger: int | None, fold=None) -> DataFrame | None:
     stream = stream_table(spark, root, table, max_files_per_trigger)
     schema = stream.schema
-    run_available(stream, lambda batch, _id: write_partitions(batch, staging, [key]), checkpoint)
+
+    def step(batch: DataFrame, _batch_id: int) -> None:
+        write_partitions(batch, staging, [key])
+        if fold is not None:
+            fold(spark.read.schema(schema).parquet(staging))
+
+    run_available(stream, step, checkpoint)
     if not path_exists(spark, staging):
         return None
     return spark.read.schema(schema).parquet(staging)
@@ -43,25 +49,43 @@ def _stage(spark: SparkSession, root: str, table: str, key: str, staging: str, c
 
 def transaction_ledger_stream(spark: SparkSession, root: str, target: str | None = None,
                               as_of: dt.date = DEFAULT_AS_OF, mark: dt.date = DEFAULT_TRANSACTION_MARK,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stages landed transaction rows, folds every batch the gate admits, returns the ledger view."""
+                              max_files_per_trigger: int | None = None, fold_each_batch: bool = False) -> DataFrame:
+    """Stages landed transaction rows, folds every batch the gate admits, returns the ledger view.
+
+    With `fold_each_batch`, the gate also runs after every micro-batch, for
+    long-running triggers; a shorter period is then admitted if it lands
+    before a longer one with the same start.
+    """
     base = target or work_path(spark, "transaction_ledger_stream")
     ledger = TransactionLedger(spark, f"{base}/ledger")
     ledger.seed(mark)
-    staged = _stage(spark, root, SETTLEMENTS, "batch", f"{base}/staging", f"{base}/_checkpoint", max_files_per_trigger)
-    if staged is not None:
+
+    def fold(staged: DataFrame) -> None:
         catch_up(ledger, staged, gates.transaction_batches(staged), as_of)
+
+    staged = _stage(spark, root, SETTLEMENTS, "batch", f"{base}/staging", f"{base}/_checkpoint", max_files_per_trigger,
+                    fold if fold_each_batch else None)
+    if staged is not None:
+        fold(staged)
     return lg.transaction_view(read_table(spark, root, CATALOG, lg.CATALOG_KEYS), ledger.totals())
 
 
 def storage_ledger_stream(spark: SparkSession, root: str, target: str | None = None,
                           as_of: dt.date = DEFAULT_AS_OF, mark: dt.date = DEFAULT_STORAGE_MARK,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stages landed storage rows, folds each month the gate admits in turn, returns the ledger view."""
+                          max_files_per_trigger: int | None = None, fold_each_batch: bool = False) -> DataFrame:
+    """Stages landed storage rows, folds each month the gate admits in turn, returns the ledger view.
+
+    With `fold_each_batch`, the gate also runs after every micro-batch.
+    """
     base = target or work_path(spark, "storage_ledger_stream")
     ledger = StorageLedger(spark, f"{base}/ledger")
     ledger.seed(mark)
-    staged = _stage(spark, root, STORAGE, "file_name", f"{base}/staging", f"{base}/_checkpoint", max_files_per_trigger)
-    if staged is not None:
+
+    def fold(staged: DataFrame) -> None:
         catch_up(ledger, staged, gates.storage_files(staged), as_of)
+
+    staged = _stage(spark, root, STORAGE, "file_name", f"{base}/staging", f"{base}/_checkpoint", max_files_per_trigger,
+                    fold if fold_each_batch else None)
+    if staged is not None:
+        fold(staged)
     return lg.storage_view(read_table(spark, root, CATALOG, ["row_no", "sid", "asin"]), ledger.totals())

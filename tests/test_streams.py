@@ -112,3 +112,12 @@ def test_ledger_streams_hold_files_until_the_gap_closes(spark, sf001, tmp_dir, f
     want = ledgers.transaction_ledger(spark, sf001, files) if feed == "transaction" else ledgers.storage_ledger(spark, sf001, files)
     assert rows(got) == rows(want)
     assert rows(run(spark, tmp_dir, target)) == rows(want)
+
+
+def test_storage_ledger_folds_each_batch_when_asked(spark, sf001, tmp_dir):
+    parts = split_by(pq.read_table(f"{sf001}/storage_fees.parquet"), "file_name")
+    landing = Landing(sf001, tmp_dir, "storage_fees", parts)
+    landing.land(range(len(parts)))
+    got = ledger_streams.storage_ledger_stream(spark, tmp_dir, f"{tmp_dir}/out", max_files_per_trigger=1, fold_each_batch=True)
+    admitted = [r.file for r in ledgers.ledger_catchup(spark, sf001).where("feed = 'storage'").collect()]
+    assert rows(got) == rows(ledgers.storage_ledger(spark, sf001, admitted))
