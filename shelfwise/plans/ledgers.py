@@ -16,7 +16,7 @@ from shelfwise.functions import ratio_2dp
 from shelfwise.operators import gates
 from shelfwise.operators import ledgers as lg
 from shelfwise.operators.incremental import FeeLedger, StorageLedger, TransactionLedger, catch_up
-from shelfwise.operators.orders import valid_orders
+from shelfwise.operators import orders as od
 from shelfwise.session import work_path
 from shelfwise.sources import read_table
 
@@ -269,7 +269,7 @@ def asin_weekly_ad_share(spark: SparkSession, root: str) -> DataFrame:
     spend = ads.groupBy(
         F.col("advertised_asin").alias("asin"), F.date_trunc("week", "start_date").cast("date").alias("week_start")
     ).agg(F.sum("total_spend").alias("ad_spend"))
-    lines = valid_orders(read_table(spark, root, "order_report", ["asin", "purchase_date", "order_status", "sales_channel", "item_price"]))
+    lines = od.valid_orders(read_table(spark, root, "order_report", ["asin", "purchase_date", "order_status", "sales_channel", "item_price"]))
     sales = lines.where(F.col("asin").isNotNull() & F.col("purchase_day").isNotNull()).groupBy(
         "asin", F.date_trunc("week", "purchase_day").cast("date").alias("week_start")
     ).agg(F.sum("item_price").alias("sales"))

@@ -26,7 +26,7 @@ MODULES = [
 def job(name: str):
     for module in MODULES:
         fn = getattr(importlib.import_module(module), name, None)
-        if callable(fn):
+        if callable(fn) and fn.__module__ == module:
             return fn
     raise LookupError(name)
 
