@@ -280,3 +280,23 @@ def asin_weekly_ad_share(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("sales", F.lit(0)).cast("decimal(18,2)").alias("sales"),
     )
     return out.withColumn("ad_share", ratio_2dp("ad_spend", "sales"))
+
+
+def storage_fee_per_unit(spark: SparkSession, root: str) -> DataFrame:
+    """Per ASIN and charge month: storage fee, average units on hand and fee per unit, to flag slow movers.
+
+    A re-downloaded month is counted once, from the greatest file holding it.
+    """
+    rows = read_table(spark, root, STORAGE, ["file_name", "asin", "month_of_charge", "average_quantity_on_hand",
+                                              "estimated_monthly_storage_fee"])
+    dated = rows.withColumn("month", lg.month_start("month_of_charge")).where(F.col("month").isNotNull() & F.col("asin").isNotNull())
+    source = dated.groupBy("month").agg(F.max("file_name").alias("file_name"))
+    chosen = dated.join(source, ["month", "file_name"], "left_semi")
+    per = chosen.groupBy("asin", "month").agg(
+        F.coalesce(F.sum("estimated_monthly_storage_fee"), F.lit(0)).cast("decimal(18,4)").alias("storage_fee"),
+        F.sum("average_quantity_on_hand").alias("units_on_hand"),
+    )
+    return per.withColumn(
+        "fee_per_unit",
+        F.when(F.col("units_on_hand") > 0, F.col("storage_fee").cast("double") / F.col("units_on_hand")),
+    )
