@@ -27,6 +27,8 @@ def _hadoop(spark: SparkSession, path: str):
 def list_files(spark: SparkSession, folder: str) -> list[str]:
     """Full paths of the files directly in a folder, in name order."""
     _, p, fs = _hadoop(spark, folder)
+    if not fs.exists(p):
+        return []
     return sorted(str(s.getPath()) for s in fs.listStatus(p) if s.isFile())
 
 

@@ -26,7 +26,10 @@ RULE_SCHEMA = (
     "edit_seq bigint, recipient string, row_no bigint, rule_date date, campaign string, ad_group string, "
     "rule_text string, rule_type string, note string, exact boolean"
 )
-NOTE_SCHEMA = "recipient string, campaign string, ad_group string, keyword string, match_type string, search_term string, note string, rule_seq bigint"
+NOTE_SCHEMA = (
+    "recipient string, campaign string, ad_group string, keyword string, match_type string, search_term string, "
+    "note string, rule_seq bigint"
+)
 
 
 def _replay_batch(state: VersionedTable, batch: DataFrame, batch_id: int):
@@ -39,7 +42,7 @@ def _replay_batch(state: VersionedTable, batch: DataFrame, batch_id: int):
 def _read_rules(spark: SparkSession, path: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], RULE_SCHEMA)
-    return spark.read.parquet(path).select(*kw.RULE_COLUMNS)
+    return spark.read.schema(RULE_SCHEMA).parquet(path).select(*kw.RULE_COLUMNS)
 
 
 def rule_log_stream(spark: SparkSession, root: str, target: str | None = None,
@@ -72,9 +75,10 @@ def negative_keyword_notes_stream(spark: SparkSession, root: str, target: str |
     base = target or work_path(spark, "notes_stream")
     state = VersionedTable(spark, f"{base}/state")
     weekly_path, published = f"{base}/weekly", f"{base}/published"
+    extract = rep_weekly_extract(spark, root)
     if not path_exists(spark, weekly_path):
-        rep_weekly_extract(spark, root).write.parquet(weekly_path)
-    weekly = spark.read.parquet(weekly_path)
+        extract.write.parquet(weekly_path)
+    weekly = spark.read.schema(extract.schema).parquet(weekly_path)
     if not path_exists(spark, published):
         publish_by_recipient(kw.notes(weekly, spark.createDataFrame([], RULE_SCHEMA)), published)
 
@@ -101,4 +105,4 @@ def negative_keyword_notes_stream(spark: SparkSession, root: str, target: str |
         batch.unpersist()
 
     run_available(stream_table(spark, root, "sheet_edits", max_files_per_trigger), step, f"{base}/_checkpoint")
-    return spark.read.parquet(published).select(*kw.WEEKLY_KEYS, "note", "rule_seq")
+    return spark.read.schema(NOTE_SCHEMA).parquet(published).select(*kw.WEEKLY_KEYS, "note", "rule_seq")
