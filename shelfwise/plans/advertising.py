@@ -1,7 +1,8 @@
 """Advertising reports over the search-term snapshot table and rep assignments.
 
 Each job takes the session and the folder holding the tables, and returns a
-DataFrame; nothing is collected except file names and snapshot dates.
+DataFrame; nothing is collected except file names, snapshot dates and, for
+the heavy hitters, one grand total.
 """
 
 from __future__ import annotations

@@ -1,8 +1,9 @@
 """Ledger reports: transactions, storage fees, fee refresh, ad spend, load gates and runs.
 
-The gates and the catch-up loop work on file metadata on the driver; every
-fold of a file into a ledger is a Spark aggregation written as a new ledger
-version under the session's checkpoint folder.
+The gates and the catch-up loop work on file metadata on the driver; each
+fold (one admitted file, or every file a catch-up admits) is one Spark
+aggregation written as a new ledger version, totals and mark together, under
+the session's checkpoint folder.
 """
 
 from __future__ import annotations
