@@ -21,6 +21,8 @@ from shelfwise.sources import read_table
 TERM_COLUMNS = ["file_name"] + ad.SLICE_KEYS + ["last_day"] + ad.COUNTERS
 SETTLEMENT_AMOUNTS = ["product_sales", "selling_fees", "fba_fees", "other", "total"]
 SETTLEMENT_COLUMNS = ["batch", "date_time", "settlement_id", "type", "order_id", "sku", "quantity", *SETTLEMENT_AMOUNTS]
+# Rows per written Parquet file: keeps files near a few hundred MB however large a partition is.
+MAX_RECORDS_PER_FILE = 5_000_000
 ORDER_COLUMNS = ["order_id", "purchase_ts", "purchase_day", "order_status", "sales_channel", "asin", "sku", "quantity", "item_price"]
 
 
@@ -35,7 +37,8 @@ def publish_load(spark: SparkSession, target: str, clean: DataFrame, quarantine:
                  partition: str, meta: dict) -> tuple[DataFrame, DataFrame]:
     """Writes clean and quarantined rows as one version; returns both as written."""
     store = VersionedTable(spark, target)
-    version = store.commit({"clean": clean, "quarantine": quarantine}, meta, partition_by={"clean": [partition]})
+    version = store.commit({"clean": clean, "quarantine": quarantine}, meta, partition_by={"clean": [partition]},
+                           max_records_per_file=MAX_RECORDS_PER_FILE)
     written = spark.read.schema(clean.schema).parquet(f"{store.path}/v={version:06d}/clean")
     return written.select(*clean.columns), store.read("quarantine", version)
 

@@ -86,10 +86,11 @@ class VersionedTable:
         fs.create(marker, True).close()
 
     def commit(self, parts: dict[str, DataFrame], meta: dict, version: int | None = None,
-               partition_by: dict[str, list[str]] | None = None) -> int:
+               partition_by: dict[str, list[str]] | None = None, max_records_per_file: int | None = None) -> int:
         """Writes the parts, then the metadata that commits them; returns the version.
 
         Writing the same version again (a replayed step) replaces it with the same content.
+        `max_records_per_file` bounds the size of each Parquet file of large parts.
         """
         if version is None:
             latest = self.latest()
@@ -97,6 +98,8 @@ class VersionedTable:
         base = self._dir(version)
         for name, df in parts.items():
             writer = df.write.mode("overwrite")
+            if max_records_per_file:
+                writer = writer.option("maxRecordsPerFile", max_records_per_file)
             cols = (partition_by or {}).get(name)
             if cols:
                 writer = writer.partitionBy(*cols)
