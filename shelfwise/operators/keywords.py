@@ -167,24 +167,44 @@ def _grams(text: Column, k: int) -> Column:
     return F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, k)))
 
 
+def _rarest_grams(rules: DataFrame, term_grams: DataFrame) -> DataFrame:
+    """Each non-empty rule keyed by its least frequent GRAM-long substring among its ad group's terms.
+
+    A term containing the rule contains every one of its substrings, so any of
+    them is a correct key; the rarest gives the fewest candidates. A rule
+    shorter than GRAM is keyed by its whole text.
+    """
+    rule_keys = GROUP_KEYS + ["edit_seq"]
+    short = rules.where(F.length("rule_text") < GRAM).select(
+        *rules.columns, F.length("rule_text").alias("k"), F.col("rule_text").alias("gram")
+    )
+    long = rules.where(F.length("rule_text") >= GRAM).select(
+        *rules.columns, F.lit(GRAM).alias("k"), F.explode(_grams(F.col("rule_text"), GRAM)).alias("gram")
+    )
+    freq = term_grams.where(F.col("k") == GRAM).groupBy(*GROUP_KEYS, "gram").agg(F.count(F.lit(1)).alias("terms"))
+    scored = long.join(freq, GROUP_KEYS + ["gram"], "left").withColumn("terms", F.coalesce("terms", F.lit(0)))
+    rarest = scored.groupBy(*rule_keys).agg(F.min_by("gram", "terms").alias("gram"))
+    return short.unionByName(long.join(rarest, rule_keys + ["gram"], "left_semi"))
+
+
 def phrase_matches(weekly: DataFrame, rules: DataFrame) -> DataFrame:
     """Weekly rows whose search term contains a phrase rule's text (case-sensitive substring).
 
     Blocking on q-grams keeps the join from pairing every term with every rule
     of its ad group: each term is expanded into its distinct substrings of
-    length 1..GRAM (linear in its length), each rule is keyed by its first GRAM
-    characters (or its whole text when shorter), and only terms holding that
-    key are tested with the exact substring check. An empty rule text is
-    contained in every term, so it is joined to its whole ad group.
+    length 1..GRAM (linear in its length), each rule is keyed by its rarest
+    GRAM-long substring among the ad group's terms (or its whole text when
+    shorter), and only terms holding that key are tested with the exact
+    substring check. An empty rule text is contained in every term, so it is
+    joined to its whole ad group.
     """
     r = rules.where(~F.col("exact")).select(*GROUP_KEYS, "rule_text", "edit_seq", "note")
     w = weekly.select(*WEEKLY_KEYS)
-    keyed = r.where(F.length("rule_text") > 0).withColumn("k", F.least(F.length("rule_text"), F.lit(GRAM)))
-    keyed = keyed.withColumn("gram", F.substring("rule_text", 1, GRAM))
     grams = w.select(
         *WEEKLY_KEYS,
         F.explode(F.array(*[F.struct(F.lit(k).alias("k"), _grams(F.col("search_term"), k).alias("g")) for k in range(1, GRAM + 1)])).alias("kg"),
     ).select(*WEEKLY_KEYS, F.col("kg.k").alias("k"), F.explode("kg.g").alias("gram"))
+    keyed = _rarest_grams(r.where(F.length("rule_text") > 0), grams)
     candidates = grams.join(keyed, GROUP_KEYS + ["k", "gram"])
     blocked = candidates.where(F.col("search_term").contains(F.col("rule_text"))).select(*WEEKLY_KEYS, "edit_seq", "note")
     empty = w.join(r.where(F.col("rule_text") == "").select(*GROUP_KEYS, "edit_seq", "note"), GROUP_KEYS)
