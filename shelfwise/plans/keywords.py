@@ -39,7 +39,8 @@ def exact_rule_matches(spark: SparkSession, root: str) -> DataFrame:
 
 def phrase_rule_matches(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of a rep's weekly rows and phrase rules whose text the search term contains."""
-    return kw.phrase_matches(rep_weekly_extract(spark, root), kw.rule_log(_edits(spark, root)))
+    weekly, rules = _weekly_and_rules(spark, root)
+    return kw.phrase_matches(weekly, rules)
 
 
 def _weekly_and_rules(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
