@@ -28,7 +28,7 @@ class DecisionTree:
             node[inner] = np.where(rows[inner, self.feature[at]] <= self.threshold[at], self.left[at], self.right[at])
 
 
-def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 5) -> DecisionTree:
+def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 8) -> DecisionTree:
     """Splits on Gini impurity, halfway between neighbouring values, until the leaves are pure or `depth` is reached."""
     nodes: list[list[float]] = [[-1, 0, 0, 0, 0]]
     waiting = [(0, np.arange(len(labels)), 0)]

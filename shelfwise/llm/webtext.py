@@ -1,7 +1,8 @@
 """Main text of web pages from flat text blocks.
 
 A page is cut into blocks at block-level tags. Each block is described by its
-words and link density, those of its neighbours, and by whether it lies in an
+words and link density, by how many words outside links its neighbours have (their
+length and link density in one), and by whether it lies in an
 article or in a part that serves the page (menus, notices, comments and the
 like). A decision tree, trained on the labelled table below, keeps or drops it.
 """
@@ -39,29 +40,36 @@ _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _WORDS = re.compile(r"[a-z]+")
 
-FEATURES = ["words", "link_share", "words_before", "link_share_before", "words_after", "link_share_after", "in_article", "in_service"]
+FEATURES = ["words", "link_share", "unlinked_before", "unlinked_after", "in_article", "in_service"]
 
 # Blocks of typical pages, made up for training: the FEATURES, then 1 for main text.
 LABELLED = [
-    # paragraphs and headings of marked articles, long and short
-    (80, 0.0, 60, 0.0, 70, 0.0, 1, 0, 1), (40, 0.1, 8, 0.0, 90, 0.0, 1, 0, 1), (9, 0.0, 0, 0.0, 60, 0.0, 1, 0, 1), (1, 0.0, 50, 0.0, 40, 0.0, 1, 0, 1),
-    (2, 0.0, 5, 0.0, 0, 0.0, 1, 0, 1), (3, 1.0, 70, 0.0, 30, 0.0, 1, 0, 1), (12, 0.5, 40, 0.1, 3, 1.0, 1, 0, 1), (6, 0.0, 1, 1.0, 9, 0.0, 1, 0, 1),
-    (200, 0.02, 3, 1.0, 12, 0.0, 1, 0, 1), (1, 0.0, 1, 0.0, 1, 0.0, 1, 0, 1),
-    (5, 0.0, 1, 0.0, 1, 0.0, 1, 0, 1), (4, 0.0, 2, 0.0, 0, 0.0, 1, 0, 1), (3, 0.0, 1, 1.0, 2, 0.0, 1, 0, 1), (2, 1.0, 3, 0.0, 4, 0.0, 1, 0, 1),
-    # menus, notices, adverts, comments and forms, inside articles or not
-    (1, 1.0, 1, 1.0, 1, 1.0, 0, 1, 0), (2, 1.0, 0, 0.0, 3, 1.0, 0, 1, 0), (14, 0.0, 1, 1.0, 9, 0.0, 0, 1, 0), (30, 0.0, 2, 1.0, 60, 0.0, 0, 1, 0),
-    (60, 0.0, 50, 0.0, 4, 1.0, 0, 1, 0), (45, 0.0, 80, 0.0, 50, 0.0, 1, 1, 0), (5, 0.0, 90, 0.0, 70, 0.0, 1, 1, 0), (120, 0.1, 5, 0.0, 40, 0.0, 1, 1, 0),
-    (10, 0.2, 30, 0.0, 0, 0.0, 0, 1, 0), (1, 0.0, 0, 0.0, 0, 0.0, 1, 1, 0),
-    # unmarked pages: running text and headings beside it
-    (60, 0.0, 50, 0.0, 70, 0.0, 0, 0, 1), (25, 0.05, 40, 0.0, 30, 0.0, 0, 0, 1), (90, 0.1, 2, 1.0, 3, 1.0, 0, 0, 1), (14, 0.0, 5, 0.0, 60, 0.0, 0, 0, 1),
-    (6, 0.0, 2, 1.0, 70, 0.0, 0, 0, 1), (4, 0.0, 60, 0.0, 50, 0.0, 0, 0, 1), (3, 0.0, 45, 0.0, 1, 1.0, 0, 0, 1), (18, 0.2, 60, 0.0, 35, 0.1, 0, 0, 1),
-    (12, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (30, 0.0, 1, 1.0, 0, 0.0, 0, 0, 1), (20, 0.0, 25, 0.0, 1, 1.0, 0, 0, 1), (9, 0.0, 30, 0.0, 2, 1.0, 0, 0, 1),
-    (16, 0.1, 22, 0.0, 4, 1.0, 0, 0, 1), (11, 0.0, 1, 1.0, 25, 0.0, 0, 0, 1), (35, 0.3, 20, 0.0, 15, 0.0, 0, 0, 1),
-    # unmarked pages: link lists, button texts and lines under the text
-    (1, 1.0, 1, 1.0, 1, 1.0, 0, 0, 0), (4, 1.0, 60, 0.0, 3, 1.0, 0, 0, 0), (3, 1.0, 2, 1.0, 80, 0.0, 0, 0, 0), (15, 0.9, 3, 1.0, 12, 0.8, 0, 0, 0),
-    (40, 0.8, 5, 0.0, 30, 0.7, 0, 0, 0), (2, 0.0, 1, 1.0, 1, 1.0, 0, 0, 0), (5, 0.0, 3, 1.0, 2, 1.0, 0, 0, 0), (6, 0.4, 4, 0.9, 5, 1.0, 0, 0, 0),
-    (3, 0.0, 4, 0.0, 2, 1.0, 0, 0, 0), (20, 0.6, 50, 0.0, 4, 1.0, 0, 0, 0),
-    (1, 0.0, 0, 0.0, 1, 1.0, 0, 0, 0), (1, 0.0, 3, 0.0, 1, 1.0, 0, 0, 0), (1, 0.0, 1, 1.0, 3, 0.0, 0, 0, 0),
+    # paragraphs, headings and links of marked articles
+    (2, 0.0, 2, 0, 1, 0, 1), (4, 1.0, 5, 8, 1, 0, 1), (2, 0.0, 5, 0, 1, 0, 1), (4, 1.0, 0, 8, 1, 0, 1), (3, 0.0, 0, 2, 1, 0, 1),
+    (1, 0.0, 0, 0, 1, 0, 1), (4, 0.0, 5, 0, 1, 0, 1), (2, 1.0, 5, 1, 1, 0, 1), (3, 0.0, 1, 8, 1, 0, 1), (3, 0.0, 5, 0, 1, 0, 1),
+    (2, 0.0, 0, 2, 1, 0, 1), (4, 0.0, 2, 2, 1, 0, 1), (4, 1.0, 0, 8, 1, 0, 1), (2, 1.0, 5, 1, 1, 0, 1), (3, 0.0, 0, 8, 1, 0, 1),
+    (1, 0.0, 5, 2, 1, 0, 1), (30, 0.5, 1, 8, 1, 0, 1), (9, 0.1, 60, 70, 1, 0, 1), (80, 0.5, 5, 70, 1, 0, 1), (9, 0.0, 60, 2, 1, 0, 1),
+    (9, 0.0, 60, 70, 1, 0, 1), (9, 0.1, 60, 8, 1, 0, 1),
+    # menus, notices, adverts, comments and forms, beside articles and inside them
+    (110, 0.2, 2, 3, 0, 1, 0), (110, 1.0, 60, 0, 0, 1, 0), (45, 1.0, 60, 0, 0, 1, 0), (110, 1.0, 0, 3, 0, 1, 0), (1, 0.2, 2, 50, 0, 1, 0),
+    (110, 0.0, 60, 3, 0, 1, 0), (45, 0.2, 2, 3, 0, 1, 0), (1, 1.0, 60, 50, 0, 1, 0), (110, 0.2, 2, 50, 0, 1, 0), (1, 0.0, 60, 0, 0, 1, 0),
+    (110, 1.0, 0, 0, 0, 1, 0), (110, 0.2, 0, 50, 0, 1, 0), (1, 0.0, 0, 3, 0, 1, 0), (1, 0.2, 0, 3, 0, 1, 0), (1, 1.0, 0, 3, 1, 1, 0),
+    (12, 0.0, 0, 0, 1, 1, 0), (12, 1.0, 0, 50, 1, 1, 0), (12, 1.0, 60, 3, 1, 1, 0), (45, 1.0, 2, 3, 1, 1, 0), (45, 0.0, 0, 3, 1, 1, 0),
+    (45, 0.2, 2, 0, 1, 1, 0),
+    # unmarked pages: running text
+    (25, 0.0, 3, 0, 0, 0, 1), (90, 0.05, 0, 0, 0, 0, 1), (12, 0.05, 0, 0, 0, 0, 1), (18, 0.05, 40, 0, 0, 0, 1), (90, 0.05, 0, 0, 0, 0, 1),
+    (60, 0.2, 3, 50, 0, 0, 1), (12, 0.2, 3, 0, 0, 0, 1), (18, 0.0, 3, 0, 0, 0, 1), (12, 0.05, 3, 0, 0, 0, 1), (60, 0.2, 3, 0, 0, 0, 1),
+    (12, 0.2, 0, 0, 0, 0, 1), (90, 0.05, 0, 0, 0, 0, 1), (60, 0.0, 3, 0, 0, 0, 1), (18, 0.2, 40, 0, 0, 0, 1),
+    # unmarked pages: headings and short lines beside running text
+    (3, 0.0, 30, 60, 0, 0, 1), (3, 0.0, 50, 0, 0, 0, 1), (3, 0.0, 50, 25, 0, 0, 1), (1, 0.0, 30, 1, 0, 0, 1), (3, 0.0, 30, 25, 0, 0, 1),
+    (3, 0.0, 30, 25, 0, 0, 1), (6, 0.0, 0, 40, 0, 0, 1), (6, 0.0, 0, 60, 0, 0, 1), (6, 0.0, 0, 60, 0, 0, 1), (1, 0.0, 0, 60, 0, 0, 1),
+    (1, 0.0, 0, 25, 0, 0, 1), (1, 0.0, 0, 60, 0, 0, 1),
+    # unmarked pages: link lists, and short lines by themselves
+    (2, 0.8, 4, 5, 0, 0, 0), (4, 0.8, 4, 0, 0, 0, 0), (4, 0.6, 60, 0, 0, 0, 0), (40, 1.0, 0, 5, 0, 0, 0), (1, 0.8, 0, 60, 0, 0, 0),
+    (2, 0.6, 4, 0, 0, 0, 0), (40, 1.0, 60, 0, 0, 0, 0), (40, 1.0, 0, 0, 0, 0, 0), (4, 0.8, 4, 0, 0, 0, 0), (15, 0.8, 0, 0, 0, 0, 0),
+    (4, 0.6, 0, 0, 0, 0, 0), (15, 0.6, 0, 0, 0, 0, 0), (2, 0.0, 4, 2, 0, 0, 0), (2, 0.0, 0, 2, 0, 0, 0), (2, 0.0, 4, 0, 0, 0, 0),
+    (2, 0.0, 4, 0, 0, 0, 0), (6, 0.0, 1, 5, 0, 0, 0), (4, 0.0, 4, 2, 0, 0, 0), (6, 0.0, 1, 0, 0, 0, 0), (2, 0.0, 4, 2, 0, 0, 0),
+    (1, 0.0, 0, 0, 0, 0, 0), (4, 0.0, 4, 5, 0, 0, 0), (4, 0.0, 1, 2, 0, 0, 0), (4, 0.0, 1, 0, 0, 0, 0),
 ]
 
 
@@ -140,9 +148,8 @@ def main_texts(pages: list[str | None]) -> list[str]:
     cut = [text_blocks(page or "") for page in pages]
     rows = []
     for blocks in cut:
-        own = [(words, links / words) for _, words, links, _, _ in blocks]
-        around = [(0, 0.0), *own, (0, 0.0)]
-        rows += [(*around[i + 1], *around[i], *around[i + 2], block[3], block[4]) for i, block in enumerate(blocks)]
+        unlinked = [0, *(words - links for _, words, links, _, _ in blocks), 0]
+        rows += [(words, links / words, unlinked[i], unlinked[i + 2], article, service) for i, (_, words, links, article, service) in enumerate(blocks)]
     kept = iter(block_tree().predict(np.array(rows, dtype=float).reshape(-1, len(FEATURES))).tolist())
     return [" ".join([block[0] for block in blocks if next(kept)]) for blocks in cut]
 
