@@ -9,8 +9,9 @@ their full shingle sets.
 
 Groups of copies are never paired off. Equal shingle sets are folded to one row
 first. In each list the documents meet the list's leaders, the members whose
-values are the most widely shared, and documents already known to be connected
-are not compared again. Further leaders follow until a round joins no two groups.
+values are the most widely shared: the first leader alone, then the next ones,
+where documents already known to be connected are not compared again. A list of
+up to `LEADERS + 1` documents is thereby compared in full.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from shelfwise.sources.tables import read_table
 COORDINATES = 64
 # Two sets of similarity 0.8 agree in 51 of 64 coordinates on average; fewer than 36 happens once in 100,000 pairs.
 MATCHES = 36
-LEADERS = 4
+LEADERS = 8
 
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(1, 1 << 63, COORDINATES, dtype=np.uint64) | np.uint64(1)
@@ -135,13 +136,13 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 80) -> DataF
     signatures = work.store(nodes.join(lists.select("node").distinct(), "node", "left_semi"), "signatures")
     sets = work.store(docs.join(signatures, "doc_id", "left_semi").select("text").mapInArrow(_full_sets(words), "node long, shingles binary"), "sets")
 
-    labels = None
-    links = None
-    low, high = 0, 1
     by_spread = Window.partitionBy("key").orderBy(F.desc("spread"), "node")
-    while True:
-        leaders = lists.withColumn("place", F.row_number().over(by_spread)).where(F.col("place") <= high).where(F.col("place") > low).select("key", F.col("node").alias("b"))
-        pairs = lists.select("key", F.col("node").alias("a")).join(leaders, "key").where("a <> b").select("a", "b").distinct()
+    ranked = lists.withColumn("place", F.row_number().over(by_spread)).where(F.col("place") <= LEADERS).select("key", "node", "place")
+    leaders = work.store(ranked.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("place", "node"))).alias("leaders")), "leaders")
+    labels = links = None
+    for turn in (F.slice("leaders", 1, 1), F.slice("leaders", 2, LEADERS)):
+        met = lists.select("key", F.col("node").alias("a")).join(leaders.select("key", turn["node"].alias("leaders")), "key")
+        pairs = met.groupBy("a").agg(F.array_distinct(F.flatten(F.collect_list("leaders"))).alias("leaders")).select("a", F.explode("leaders").alias("b")).where("a <> b")
         if labels is not None:
             for side in ("a", "b"):
                 pairs = pairs.join(labels.select(F.col("node").alias(side), F.col("label").alias(f"{side}_label")), side, "left")
@@ -153,11 +154,9 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 80) -> DataF
         full = candidates.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a").join(
             sets.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b")
         found = work.store(full.mapInArrow(_confirm(percent), "a long, b long"), "links")
-        if found.limit(1).count() == 0:
-            break
-        links = found if links is None else links.unionByName(found)
-        labels = component_labels(work, links)
-        low, high = high, high + LEADERS
+        if found.limit(1).count():
+            links = found if links is None else links.unionByName(found)
+            labels = component_labels(work, links)
 
     grouped = nodes.select("node", "doc_id", F.col("node").alias("label"))
     if labels is not None:
