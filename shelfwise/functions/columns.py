@@ -78,9 +78,9 @@ def parse_amount(c: Column | str, scale: int = 2) -> Column:
 
 
 def parse_whole_number(c: Column | str) -> Column:
-    """Whole-number text with ',' grouping to bigint; blank is null, anything else unparsable is null."""
-    x = blank_to_null(c)
-    return F.regexp_replace(F.trim(x), ",", "").try_cast("bigint")
+    """Whole-number text with ',' grouping, `3` or `3.0`, to bigint; blank is null, anything else unparsable is null."""
+    number = F.regexp_replace(F.trim(blank_to_null(c)), ",", "").try_cast("decimal(38,10)")
+    return F.when(number == F.floor(number), number.try_cast("bigint"))
 
 
 def month_start(text: Column | str) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import ad_cost_of_sales, cost_per_click, null_safe_sum
-from shelfwise.operators.frames import collect_bounded, metadata_frame
+from shelfwise.operators.frames import metadata_frame
 
 TERM_KEYS = ["campaign", "ad_group", "keyword", "match_type", "search_term"]
 SLICE_KEYS = TERM_KEYS + ["first_day"]
@@ -69,9 +69,7 @@ def file_order(spark: SparkSession, snapshots: DataFrame, names: list[str] | Non
     With `names`, only those files are scanned (the filter reaches the Parquet reader).
     """
     source = snapshots if names is None else snapshots.where(F.col("file_name").isin(names))
-    rows = collect_bounded(
-        source.groupBy("file_name").agg(F.max("last_day").alias("snapshot_date")), what="search-term file list"
-    )
+    rows = source.groupBy("file_name").agg(F.max("last_day").alias("snapshot_date")).collect()
     ordered = sorted((r.file_name, r.snapshot_date) for r in rows)
     return [(name, rank, day) for rank, (name, day) in enumerate(ordered, start=1)]
 

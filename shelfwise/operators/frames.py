@@ -1,24 +1,10 @@
-"""Small helpers for driver-side metadata and bounded broadcasts."""
+"""Small helpers for metadata built on the driver."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Metadata frames built on the driver (file lists, marks, pivot labels) are
-# broadcast only below this many rows; above it they join by shuffle.
-MAX_BROADCAST_ROWS = 200_000
 
 
 def metadata_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A frame of driver-side metadata, broadcast when its row count is within the bound."""
-    df = spark.createDataFrame(rows, schema)
-    return F.broadcast(df) if len(rows) <= MAX_BROADCAST_ROWS else df
-
-
-def collect_bounded(df: DataFrame, limit: int = MAX_BROADCAST_ROWS, what: str = "metadata") -> list:
-    """Collects a metadata frame, refusing one that is larger than expected."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is not metadata")
-    return rows
+    """A frame of driver-side metadata. Spark knows its size and broadcasts it only while it is small."""
+    return spark.createDataFrame(rows, schema)

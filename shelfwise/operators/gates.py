@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from shelfwise.operators.frames import collect_bounded
 from shelfwise.operators.ledgers import batch_periods, storage_file_months
 
 
@@ -67,12 +66,12 @@ def transaction_gate(batches: list[TransactionBatch], mark: dt.date, as_of: dt.d
 
 
 def fee_files(fees: DataFrame) -> list[str]:
-    return [r.file_name for r in collect_bounded(fees.select("file_name").distinct(), what="fee files")]
+    return [r.file_name for r in fees.select("file_name").distinct().collect()]
 
 
 def storage_files(storage: DataFrame) -> list[StorageFile]:
     months = storage_file_months(storage)
-    rows = collect_bounded(months, what="storage files")
+    rows = months.collect()
     return [StorageFile(r.file_name, r.first_month, bool(r.mixed) or r.bad_rows > 0) for r in rows]
 
 
@@ -80,5 +79,5 @@ def transaction_batches(rows: DataFrame) -> list[TransactionBatch]:
     periods = batch_periods(rows.select("batch"))
     return [
         TransactionBatch(r.batch, r.period_start, r.period_end)
-        for r in collect_bounded(periods, what="transaction batches")
+        for r in periods.collect()
     ]

@@ -21,7 +21,7 @@ from shelfwise.operators.ledgers import (
     accumulate,
     asin_storage_totals,
     batch_sku_net,
-    refresh_fees,
+    merge_fees,
     sku_totals,
 )
 from shelfwise.sinks.versions import VersionedTable
@@ -146,7 +146,7 @@ class StorageLedger(_Ledger):
 
 
 class FeeLedger:
-    """Price, fulfilment fee and referral rate per catalog row, with the refresh date."""
+    """Price, fulfilment fee and referral rate per asin, with the refresh date."""
 
     feed = "fee"
 
@@ -161,12 +161,12 @@ class FeeLedger:
     def fees(self) -> DataFrame | None:
         return self.store.read("fees")
 
-    def step(self, catalog: DataFrame, report: DataFrame, files: list[str], as_of: dt.date, mark: dt.date | None):
+    def step(self, report: DataFrame, files: list[str], as_of: dt.date, mark: dt.date | None):
         current = self.mark() if self.store.latest() is not None else mark
         admitted = gates.fee_gate(files, current, as_of)
         if admitted is not None:
             rows = report.where(F.col("file_name") == admitted)
-            fees = refresh_fees(catalog, self.fees(), rows, as_of)
+            fees = merge_fees(self.fees(), rows, as_of)
             self.store.commit({"fees": fees}, {"feed": self.feed, "loaded_through": as_of, "files": [admitted]})
         return admitted
 

@@ -158,31 +158,22 @@ def one_row_per_asin(report: DataFrame, by: list[str] | None = None) -> DataFram
     return best.select(*keys, "b.sales_price", "b.referral", "b.fulfillment")
 
 
-def refresh_fees(catalog: DataFrame, previous: DataFrame | None, report: DataFrame, as_of) -> DataFrame:
-    """New price sets price, referral rate and date; a new fulfilment fee sets only that fee."""
-    base = catalog.select("row_no", "sid", "asin")
-    if previous is not None:
-        base = base.join(
-            previous.select("row_no", "current_price", "fulfillment", "referral_rate", "update_date"), "row_no", "left"
-        )
-    else:
-        base = base.select(
-            "*",
-            F.lit(None).cast("decimal(18,2)").alias("current_price"),
-            F.lit(None).cast("decimal(18,2)").alias("fulfillment"),
-            F.lit(None).cast("double").alias("referral_rate"),
-            F.lit(None).cast("date").alias("update_date"),
-        )
-    new = one_row_per_asin(report).select(
+def merge_fees(previous: DataFrame | None, report: DataFrame, as_of) -> DataFrame:
+    """Fees per asin: a new price sets price, referral rate and date; a new fulfilment fee sets only that fee."""
+    new = one_row_per_asin(report.where(F.col("asin").isNotNull())).select(
         "asin",
         F.col("sales_price").alias("new_price"),
         F.col("referral").alias("new_referral"),
         F.col("fulfillment").alias("new_fulfillment"),
     )
-    j = base.join(new, "asin", "left")
+    if previous is None:
+        kept = {"current_price": "decimal(18,2)", "fulfillment": "decimal(18,2)", "referral_rate": "double", "update_date": "date"}
+        j = new.select("*", *[F.lit(None).cast(t).alias(c) for c, t in kept.items()])
+    else:
+        j = previous.join(new, "asin", "full")
     priced = F.col("new_price").isNotNull()
     return j.select(
-        "row_no", "sid", "asin",
+        "asin",
         F.when(priced, F.col("new_price")).otherwise(F.col("current_price")).cast("decimal(18,2)").alias("current_price"),
         F.coalesce("new_fulfillment", "fulfillment").cast("decimal(18,2)").alias("fulfillment"),
         F.when(priced, referral_rate("new_referral", "new_price")).otherwise(F.col("referral_rate")).alias("referral_rate"),
@@ -190,6 +181,13 @@ def refresh_fees(catalog: DataFrame, previous: DataFrame | None, report: DataFra
     )
 
 
+def fee_view(catalog: DataFrame, fees: DataFrame) -> DataFrame:
+    """The fees of each catalog row by its asin, nulls without any."""
+    return catalog.select("row_no", "sid", "asin").join(fees, "asin", "left").select(
+        "row_no", "sid", "asin", "current_price", "fulfillment", "referral_rate", "update_date"
+    )
+
+
 # --- advertised-product spend -----------------------------------------------------
 
 

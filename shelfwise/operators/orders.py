@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import purchase_day, strip_text
-from shelfwise.operators.frames import collect_bounded
 
 MAIN_CHANNEL = "Amazon.com"
 
@@ -34,8 +33,8 @@ def daily_units(orders: DataFrame) -> DataFrame:
 
 
 def observed_days(daily: DataFrame) -> list:
-    """The pivot labels: days with at least one row, ascending. One per calendar day."""
-    return sorted(r.day for r in collect_bounded(daily.select("day").distinct(), what="pivot days"))
+    """The pivot labels: days with at least one row, ascending. Lines with an unreadable date have none."""
+    return sorted(r.day for r in daily.where(F.col("day").isNotNull()).select("day").distinct().collect())
 
 
 def pivot_daily_units(daily: DataFrame, days: list) -> DataFrame:
@@ -68,7 +67,10 @@ def stripped_promotions(promotions: DataFrame) -> DataFrame:
 def match_promotion_orders(promotions: DataFrame, orders: DataFrame) -> DataFrame:
     """Each promotion row with its valid order lines on (order id, asin); unmatched rows once."""
     lines = valid_order_lines(orders).select("order_id", "asin", "purchase_day", "order_status", "quantity", "item_price")
-    return stripped_promotions(promotions).join(lines, ["order_id", "asin"], "left").select(
+    wanted = stripped_promotions(promotions)
+    # Only lines of promoted orders need to meet the (small) promotion table.
+    lines = lines.join(wanted.select("order_id", "asin").distinct(), ["order_id", "asin"], "left_semi")
+    return wanted.join(lines, ["order_id", "asin"], "left").select(
         "row_no", "order_id", "asin", "purchase_day", "order_status", "quantity", "item_price"
     )
 

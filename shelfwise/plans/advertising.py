@@ -40,15 +40,11 @@ def snapshot_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Files newest first by name, each with the next older file and both snapshot dates."""
-    snapshots = read_table(spark, root, SNAPSHOTS, ["file_name", "last_day"])
-    order = ad.file_order(spark, snapshots)
-    count = len(order)
-    rows = []
-    for i, (name, rank, day) in enumerate(order):
-        older = order[i - 1] if i > 0 else (None, None, None)
-        rows.append((name, count - rank + 1, day, older[0], older[2]))
-    return spark.createDataFrame(
-        rows, "file_name string, seq bigint, snapshot_date date, older_file string, older_snapshot_date date"
+    files = read_table(spark, root, SNAPSHOTS, ["file_name", "last_day"]).groupBy("file_name").agg(F.max("last_day").alias("snapshot_date"))
+    newest_first = Window.orderBy(F.desc("file_name"))  # over one row per file
+    return files.select(
+        "file_name", F.row_number().over(newest_first).cast("bigint").alias("seq"), "snapshot_date",
+        F.lead("file_name").over(newest_first).alias("older_file"), F.lead("snapshot_date").over(newest_first).alias("older_snapshot_date"),
     )
 
 
@@ -167,10 +163,10 @@ def snapshot_key_problems(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_terms(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct search terms per campaign, by HyperLogLog++ with 1% relative error."""
+    """Distinct search terms per campaign, by a HyperLogLog sketch that is exact to a fraction of a percent for small campaigns."""
     rows = read_table(spark, root, SNAPSHOTS, ["campaign", "search_term"])
     return rows.groupBy("campaign").agg(
-        F.approx_count_distinct("search_term", 0.01).cast("double").alias("distinct_terms")
+        F.hll_sketch_estimate(F.hll_sketch_agg("search_term", 14)).cast("double").alias("distinct_terms")
     )
 
 

@@ -16,4 +16,4 @@ j AS (
     CAST(coalesce(s.ad_spend, 0) AS DECIMAL(18,2)) AS ad_spend, CAST(coalesce(o.sales, 0) AS DECIMAL(18,2)) AS sales
   FROM spend s FULL JOIN sales o ON o.asin = s.asin AND o.week_start = s.week_start
 )
-SELECT *, CASE WHEN sales > 0 THEN round_even(CAST(ad_spend AS DOUBLE) / CAST(sales AS DOUBLE) * 100, 0) / 100 WHEN sales <= 0 THEN 0.0 END AS ad_share FROM j
+SELECT *, CASE WHEN sales > 0 THEN round_even(CAST(ad_spend AS DOUBLE) / CAST(sales AS DOUBLE) * 100, 0) / 100 END AS ad_share FROM j

@@ -37,7 +37,7 @@ def publish_load(spark: SparkSession, target: str, clean: DataFrame, quarantine:
                  partition: str, meta: dict) -> tuple[DataFrame, DataFrame]:
     """Writes clean and quarantined rows as one version; returns both as written."""
     store = VersionedTable(spark, target)
-    version = store.commit({"clean": clean, "quarantine": quarantine}, meta, partition_by={"clean": [partition]},
+    version = store.commit({"clean": clean.hint("rebalance", F.col(partition)), "quarantine": quarantine}, meta, partition_by={"clean": [partition]},
                            max_records_per_file=MAX_RECORDS_PER_FILE)
     written = spark.read.schema(clean.schema).parquet(f"{store.path}/v={version:06d}/clean")
     return written.select(*clean.columns), store.read("quarantine", version)

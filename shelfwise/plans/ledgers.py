@@ -76,6 +76,7 @@ def storage_fee_trend(spark: SparkSession, root: str) -> DataFrame:
     """Fee and charged asins per month, each month taken from the greatest file holding it."""
     rows = read_table(spark, root, STORAGE, ["file_name", "asin", "month_of_charge", "estimated_monthly_storage_fee"])
     dated = rows.withColumn("month", lg.month_start("month_of_charge")).where(F.col("month").isNotNull())
+    dated = lg.accepted_storage_rows(dated)
     source = dated.groupBy("month").agg(F.max("file_name").alias("file_name"))
     chosen = dated.join(source, ["month", "file_name"], "left_semi")
     return chosen.groupBy("month").agg(
@@ -98,7 +99,7 @@ def fee_refresh(spark: SparkSession, root: str, file: str | None = None, as_of:
     fees = lg.fee_report_rows(read_table(spark, root, FEES))
     file = file or gates.fee_gate(gates.fee_files(fees), None, as_of)
     report = fees.where(F.col("file_name") == F.lit(file))
-    return lg.refresh_fees(read_table(spark, root, CATALOG, ["row_no", "sid", "asin"]), None, report, as_of)
+    return lg.fee_view(read_table(spark, root, CATALOG, ["row_no", "sid", "asin"]), lg.merge_fees(None, report, as_of))
 
 
 def fee_change_history(spark: SparkSession, root: str) -> DataFrame:
@@ -214,12 +215,11 @@ def ledger_refresh_run(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_
     """One scheduled run: each gate once, each admitted file folded into its ledger as a new version."""
     ledgers = LedgerSet(spark, ledger_path or work_path(spark, "ledgers"))
     ledgers.seed(storage_mark, transaction_mark)
-    catalog = read_table(spark, root, CATALOG, ["row_no", "sid", "asin"])
     fees = lg.fee_report_rows(read_table(spark, root, FEES))
     storage = read_table(spark, root, STORAGE)
     settlements = read_table(spark, root, SETTLEMENTS)
 
-    fee_file = ledgers.fees.step(catalog, fees, gates.fee_files(fees), as_of, fee_mark)
+    fee_file = ledgers.fees.step(fees, gates.fee_files(fees), as_of, fee_mark)
     fee_through = ledgers.fees.mark() if ledgers.fees.store.latest() is not None else fee_mark
     stored = ledgers.storage.step(storage, gates.storage_files(storage), as_of)
     batch = ledgers.transactions.step(settlements, gates.transaction_batches(settlements), as_of)
@@ -280,17 +280,19 @@ def asin_weekly_ad_share(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("ad_spend", F.lit(0)).cast("decimal(18,2)").alias("ad_spend"),
         F.coalesce("sales", F.lit(0)).cast("decimal(18,2)").alias("sales"),
     )
-    return out.withColumn("ad_share", ratio_2dp("ad_spend", "sales"))
+    # Spend without sales has no share; a 0 would make the worst products look best.
+    return out.withColumn("ad_share", F.when(F.col("sales") > 0, ratio_2dp("ad_spend", "sales")))
 
 
 def storage_fee_per_unit(spark: SparkSession, root: str) -> DataFrame:
     """Per ASIN and charge month: storage fee, average units on hand and fee per unit, to flag slow movers.
 
-    A re-downloaded month is counted once, from the greatest file holding it.
+    A re-downloaded month is counted once, from the greatest file that holds it and no other month.
     """
     rows = read_table(spark, root, STORAGE, ["file_name", "asin", "month_of_charge", "average_quantity_on_hand",
                                               "estimated_monthly_storage_fee"])
     dated = rows.withColumn("month", lg.month_start("month_of_charge")).where(F.col("month").isNotNull() & F.col("asin").isNotNull())
+    dated = lg.accepted_storage_rows(dated)
     source = dated.groupBy("month").agg(F.max("file_name").alias("file_name"))
     chosen = dated.join(source, ["month", "file_name"], "left_semi")
     per = chosen.groupBy("asin", "month").agg(

@@ -15,7 +15,7 @@ def publish_by_recipient(df: DataFrame, target: str, recipient: str = "recipient
     outputs of other recipients stay untouched.
     """
     (
-        df.repartition(recipient)
+        df.hint("rebalance", F.col(recipient))  # groups rows, and splits a recipient with very many
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(recipient)

@@ -114,18 +114,23 @@ def scan_report_tsv(spark: SparkSession, paths: list[str], headers: dict[str, tu
 
 
 def scan_preamble_csv(spark: SparkSession, paths: list[str], headers: dict[str, tuple[str, str]],
-                      first_header: str = "date/time", search_lines: int = 20) -> DataFrame:
+                      first_header: str = "date/time") -> DataFrame:
     """CSV files whose header follows preamble lines; every column kept as text.
 
-    The header is found by content among the first lines of each file. Preamble
+    The header is found by content, however long the preamble is. Preamble
     lines and repeated headers stay in the result (preambles have no `type`;
     repeated headers carry their header names) and are dropped downstream.
     Adds `batch`, the file name.
     """
     groups: dict[tuple[str, ...], list[str]] = {}
     for path in paths:
-        lines = head_lines(spark, path, search_lines, UTF_8)
-        header_line = next((ln for ln in lines if ln.split(",")[0].strip('"') == first_header), None)
+        wanted = 32
+        while True:
+            lines = head_lines(spark, path, wanted, UTF_8)
+            header_line = next((ln for ln in lines if ln.split(",")[0].strip('"') == first_header), None)
+            if header_line is not None or len(lines) < wanted:
+                break
+            wanted *= 4
         if header_line is None:
             raise ValueError(f"{path} has no header line starting with {first_header!r}")
         header = tuple(h.strip().strip('"') for h in header_line.split(","))

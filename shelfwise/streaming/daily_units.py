@@ -25,7 +25,9 @@ def upsert(store: VersionedTable, changed: DataFrame, batch_id: int) -> None:
     prev = previous_version(store, batch_id)
     current = changed
     if prev is not None:
-        current = store.read("units", prev).join(changed.select(*KEYS), KEYS, "left_anti").unionByName(changed)
+        old, new = store.read("units", prev), changed.select(*KEYS)
+        same = old["asin"].eqNullSafe(new["asin"]) & old["day"].eqNullSafe(new["day"])  # lines without a readable date share a null day
+        current = old.join(new, same, "left_anti").unionByName(changed)
     store.commit({"units": current}, {"batch_id": batch_id}, version=batch_id + 1)
 
 

@@ -1,7 +1,8 @@
 """Transaction and storage ledgers loaded as files land, behind their load gates.
 
-Landed rows are first staged, partitioned by file (a replayed batch rewrites
-the same partitions), so a file that arrives ahead of its ledger's mark
+Landed rows are first staged, partitioned by micro-batch and file: a replayed
+batch rewrites its own partitions, and a file whose rows arrive in several
+batches keeps them all. So a file that arrives ahead of its ledger's mark
 waits in staging until the gap closes. After each run the gate is repeated
 over everything staged: each admitted file is folded into the ledger as a new
 version holding totals and mark together, so within a run the order in which
@@ -14,6 +15,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.operators import gates
 from shelfwise.operators import ledgers as lg
@@ -30,21 +33,27 @@ from shelfwise.session import work_path
 from shelfwise.sources import read_table, stream_table
 from shelfwise.streaming.runner import path_exists, run_available, write_partitions
 
+# Staging column: the micro-batch that delivered a row.
+LOAD = "_load"
+
 
 def _stage(spark: SparkSession, root: str, table: str, key: str, staging: str, checkpoint: str,
            max_files_per_trigger: int | None, fold=None) -> DataFrame | None:
     stream = stream_table(spark, root, table, max_files_per_trigger)
     schema = stream.schema
 
-    def step(batch: DataFrame, _batch_id: int) -> None:
-        write_partitions(batch, staging, [key])
+    def staged() -> DataFrame:
+        return spark.read.schema(T.StructType([*schema.fields, T.StructField(LOAD, T.LongType())])).parquet(staging).drop(LOAD)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        write_partitions(batch.withColumn(LOAD, F.lit(batch_id).cast("long")), staging, [LOAD, key])
         if fold is not None:
-            fold(spark.read.schema(schema).parquet(staging))
+            fold(staged())
 
     run_available(stream, step, checkpoint)
     if not path_exists(spark, staging):
         return None
-    return spark.read.schema(schema).parquet(staging)
+    return staged()
 
 
 def transaction_ledger_stream(spark: SparkSession, root: str, target: str | None = None,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import advertising as ad
-from shelfwise.operators.frames import collect_bounded, metadata_frame
+from shelfwise.operators.frames import metadata_frame
 from shelfwise.session import work_path
 from shelfwise.sinks.versions import VersionedTable
 from shelfwise.sources import stream_table
@@ -45,8 +45,8 @@ def search_term_delta_stream(spark: SparkSession, root: str, target: str | None
         prev = previous_version(state, batch_id)
         known = {}
         if prev is not None:
-            known = {r.file_name: r.snapshot_date for r in collect_bounded(state.read("files", prev), what="known files")}
-        landed = collect_bounded(batch.groupBy("file_name").agg(F.max("last_day").alias("d")), what="landed files")
+            known = {r.file_name: r.snapshot_date for r in state.read("files", prev).collect()}
+        landed = batch.groupBy("file_name").agg(F.max("last_day").alias("d")).collect()
         new = {r.file_name: r.d for r in landed}
         slices = ad.term_slices(spark, batch, [(n, i, d) for i, (n, d) in enumerate(sorted(new.items()), 1)])
         write_partitions(slices.drop("file_rank"), slices_path, ["file_name"])
@@ -82,7 +82,7 @@ def published_deltas(spark: SparkSession, state: VersionedTable, deltas_path: st
     latest = state.read("files")
     if latest is None or not path_exists(spark, deltas_path):
         return spark.createDataFrame([], schema).select(*ad.DELTA_COLUMNS)
-    pairs = current_pairs([(r.file_name, r.snapshot_date) for r in collect_bounded(latest, what="known files")])
+    pairs = current_pairs([(r.file_name, r.snapshot_date) for r in latest.collect()])
     pair_frame = metadata_frame(spark, pairs, "newer_file string, older_file string")
     deltas = spark.read.schema(schema).parquet(deltas_path)
     return deltas.join(pair_frame, ["newer_file", "older_file"], "left_semi").select(*ad.DELTA_COLUMNS)

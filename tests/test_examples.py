@@ -138,8 +138,8 @@ def test_fee_refresh_rules(spark):
     cat = spark.createDataFrame([(i, f"s{i}", f"A{i}") for i in range(1, 6)], "row_no bigint, sid string, asin string")
     old = dt.date(2017, 1, 1)
     previous = spark.createDataFrame(
-        [(i, D("10"), D("3"), 0.15, old) for i in range(1, 6)],
-        "row_no bigint, current_price decimal(18,2), fulfillment decimal(18,2), referral_rate double, update_date date",
+        [(f"A{i}", D("10"), D("3"), 0.15, old) for i in range(1, 6)],
+        "asin string, current_price decimal(18,2), fulfillment decimal(18,2), referral_rate double, update_date date",
     )
     report = spark.createDataFrame([
         ("f", "A1", D("20"), D("2.5"), D("4")),
@@ -149,7 +149,7 @@ def test_fee_refresh_rules(spark):
     ], "file_name string, asin string, sales_price decimal(18,2), referral decimal(18,2), fulfillment decimal(18,2)")
     as_of = dt.date(2017, 9, 20)
     got = {r.row_no: (r.current_price, r.fulfillment, r.referral_rate, r.update_date)
-           for r in lg.refresh_fees(cat, previous, report, as_of).collect()}
+           for r in lg.fee_view(cat, lg.merge_fees(previous, report, as_of)).collect()}
     assert got == {
         1: (D("20.00"), D("4.00"), 0.12, as_of),
         2: (D("10.00"), D("5.00"), 0.15, old),

@@ -73,6 +73,7 @@ def test_refresh_run_commits_fees_with_their_date(spark, sf001, tmp_dir):
     import datetime as dt
 
     from shelfwise.operators.incremental import FeeLedger
+    from shelfwise.operators.ledgers import fee_view
     from shelfwise.plans import ledgers
 
     run = {r.feed: r for r in ledgers.ledger_refresh_run(spark, sf001, ledger_path=f"{tmp_dir}/ledgers").collect()}
@@ -80,7 +81,8 @@ def test_refresh_run_commits_fees_with_their_date(spark, sf001, tmp_dir):
     assert fees.mark() == dt.date(2026, 7, 28) == run["fee"].loaded_through
     assert fees.store.meta()["files"] == [run["fee"].admitted_file]
     want = ledgers.fee_refresh(spark, sf001, run["fee"].admitted_file)
-    assert normalized(tuple(r) for r in fees.fees().collect()) == normalized(tuple(r) for r in want.collect())
+    catalog = spark.read.parquet(f"{sf001}/inventory_sheet.parquet")
+    assert normalized(tuple(r) for r in fee_view(catalog, fees.fees()).collect()) == normalized(tuple(r) for r in want.collect())
     again = {r.feed: r for r in ledgers.ledger_refresh_run(spark, sf001, ledger_path=f"{tmp_dir}/ledgers").collect()}
     assert again["fee"].admitted_file is None
 
