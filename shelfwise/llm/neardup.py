@@ -11,7 +11,9 @@ Groups of copies are never paired off. Equal shingle sets are folded to one row
 first. In each list the documents meet the list's leaders, the members whose
 values are the most widely shared: the first leader alone, then the next ones,
 where documents already known to be connected are not compared again. A list of
-up to `LEADERS + 1` documents is thereby compared in full.
+up to `LEADERS + 1` documents is thereby compared in full. In a longer list that
+still holds unconnected documents, each of these meets all others, block by
+block, so that no link is lost.
 """
 
 from __future__ import annotations
@@ -33,6 +35,9 @@ COORDINATES = 64
 # Two sets of similarity 0.8 agree in 51 of 64 coordinates on average; fewer than 36 happens once in 100,000 pairs.
 MATCHES = 36
 LEADERS = 8
+# Documents, and bytes of their shingle sets, in one block of a long list.
+BLOCK_ROWS = 2048
+BLOCK_BYTES = 32 << 20
 
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(1, 1 << 63, COORDINATES, dtype=np.uint64) | np.uint64(1)
@@ -87,19 +92,73 @@ def _full_sets(words: int):
     return run
 
 
+def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two sorted non-empty sets share at least `percent` percent of their union."""
+    at = np.minimum(np.searchsorted(one, other), len(one) - 1)
+    common = int((one[at] == other).sum())
+    return 100 * common >= percent * (len(one) + len(other) - common)
+
+
 def _confirm(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("one"), batch.column("other")):
-                one, other = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                at = np.minimum(np.searchsorted(one, other), len(one) - 1)
-                common = int((one[at] == other).sum())
-                keep.append(100 * common >= percent * (len(one) + len(other) - common))
+            keep = [_similar(np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(other.as_buffer(), np.uint64), percent)
+                    for one, other in zip(batch.column("one"), batch.column("other"))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return run
 
 
+def _links_between_labels(percent: int):
+    """Links between the differently labelled documents of a list's two blocks (or one block, when both are the same).
+
+    Two documents may meet in several lists; they are compared in the one of
+    their lowest common coordinate.
+    """
+    def run(group: pa.Table) -> pa.Table:
+        rows = len(group)
+        node, label, block = (group.column(name).to_numpy() for name in ("node", "label", "block"))
+        coordinates = group.column("coordinates").to_numpy().view(np.uint64)
+        here = np.uint64(1 << (group.column("key")[0].as_py() >> 32))
+        signatures = group.column("signature").combine_chunks().flatten().to_numpy().reshape(rows, COORDINATES)
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in group.column("shingles")]
+        one_block = group.column("first_block")[0].as_py() == group.column("last_block")[0].as_py()
+        values, inverse, counts = np.unique(label, return_inverse=True, return_counts=True)
+        common = inverse == counts.argmax()
+        found: list[tuple[int, int]] = []
+        for i in np.flatnonzero(~common):
+            others = (label != label[i]) & (common | (np.arange(rows) > i))
+            if not one_block:
+                others &= block != block[i]
+            near = np.flatnonzero(others)
+            equal = signatures[near] == signatures[i]
+            enough = equal.sum(axis=1) >= MATCHES
+            near, equal = near[enough], equal[enough]
+            shared = np.packbits(equal, axis=1, bitorder="little").view(np.uint64).ravel() & coordinates[near] & coordinates[i]
+            near = near[(shared & (~shared + np.uint64(1))) == here]
+            found += [(node[i], node[j]) for j in near if _similar(sets[i], sets[j], percent)]
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    return run
+
+
+def _remaining_links(work: Workspace, lists: DataFrame, labels: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that no leader showed: from the long lists whose documents are not all connected yet."""
+    labelled = lists.select("key", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    sized = labelled.join(sets.select("node", F.length("shingles").alias("bytes")), "node")
+    open_lists = sized.groupBy("key").agg(
+        F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("bytes") / BLOCK_BYTES)).cast("int").alias("blocks"),
+        F.count("*").alias("length"), F.min("label").alias("low"), F.max("label").alias("high"),
+    ).where((F.col("length") > LEADERS + 1) & (F.col("low") < F.col("high"))).select("key", "blocks")
+    members = work.store(labelled.join(open_lists, "key"), "open-lists")
+    met = members.groupBy("node").agg(F.expr("bit_or(shiftleft(1L, cast(shiftright(key, 32) AS int)))").alias("coordinates"))
+    described = met.join(signatures, "node").join(sets, "node").select("node", "coordinates", "signature", "shingles")
+    # Every two blocks of a list meet once; a list of one block meets itself.
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    meetings = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "key", "node", "label", "block", F.least("block", "other").alias("first_block"), F.greatest("block", "other").alias("last_block"))
+    return meetings.join(described, "node").groupBy("key", "first_block", "last_block").applyInArrow(_links_between_labels(percent), "a long, b long")
+
+
 def _posted(work: Workspace, nodes: DataFrame) -> DataFrame:
     """The lists to merge: key, node and `spread`, how widely the node's values are shared."""
     postings = nodes.select("node", F.posexplode("signature").alias("coordinate", "value")).select(
@@ -157,10 +216,14 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 80) -> DataF
         if found.limit(1).count():
             links = found if links is None else links.unionByName(found)
             labels = component_labels(work, links)
-
-    grouped = nodes.select("node", "doc_id", F.col("node").alias("label"))
-    if labels is not None:
-        grouped = nodes.select("node", "doc_id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    if labels is None:
+        labels = nodes.select("node", F.col("node").alias("label")).limit(0)
+    found = work.store(_remaining_links(work, lists, labels, signatures, sets, percent), "links")
+    if found.limit(1).count():
+        # A label stands for all it names, so the links so far need not be followed again.
+        labels = component_labels(work, labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(found))
+
+    grouped = nodes.select("node", "doc_id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = grouped.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     named = grouped.join(smallest, "label").select("node", "component_id")
     alone = sketches.where(~linkable).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from shelfwise.llm import neardup
 from shelfwise.llm.neardup import near_duplicates
 
 SCHEMA = "doc_id long, text string, node string, label int"
@@ -55,6 +56,23 @@ def test_groups_match_all_pairs(spark):
     assert {i: r.n_shingles for i, r in got.items()} == {i: len(shingles(t)) for i, t in rows}
 
 
+def test_long_lists_lose_no_link(spark, monkeypatch):
+    """Families whose members drift apart, so that many links lie between documents far from every leader."""
+    monkeypatch.setattr(neardup, "LEADERS", 1)
+    monkeypatch.setattr(neardup, "BLOCK_ROWS", 16)
+    rng = random.Random(11)
+    rows = []
+    for family in range(6):
+        base = [f"f{family}w{i}" for i in range(60)]
+        for _ in range(60):
+            copy = list(base)
+            for at in rng.sample(range(60), rng.choice([1, 2, 3, 4])):
+                copy[at] = f"x{rng.randrange(3)}"
+            rows.append((len(rows), " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == brute_force(rows)
+
+
 def test_odd_rows_and_empty_table(spark):
     text = "a b c d e f g"
     docs = spark.createDataFrame([(1, text, "x", 1), (1, text, "x", 1), (None, text, "x", 1), (2, text, None, None)], SCHEMA)
