@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import rule_is_exact, rule_note, stamp_date
-from shelfwise.operators.asof import carry_forward
+from shelfwise.operators.asof import DEFAULT_BUCKET_WIDTH, carry_forward
 
 RULES_TAB = "Negative Kewords"
 SELECTION_TAB = "Weekly_View"
@@ -65,23 +65,13 @@ SELECTION_FIELDS = ["sel_campaign", "sel_ad_group"]
 CELL_FIELDS = ["w_campaign", "w_ad_group", "w_text", "w_date"]
 
 
-def _last_writes(events: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
-    """Per key, the latest write of each field and the latest sequence number seen."""
-    return events.groupBy(*keys).agg(
-        F.max("edit_seq").alias("edit_seq"),
-        *[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("edit_seq"))).alias(f) for f in fields],
-    )
-
+def rule_edits(edits: DataFrame) -> DataFrame:
+    """The edits that can bear on a rule: those of the rules tab and of the selection tab."""
+    return edits.where(F.col("sheet").isin(RULES_TAB, SELECTION_TAB)).select(*EDIT_COLUMNS)
 
-def replay_rules(edits: DataFrame, selections: DataFrame | None = None, cells: DataFrame | None = None,
-                 bucket_width: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Replays edits after an optional prior state; returns (rules, selection state, cell state).
 
-    The state is what the workbook holds: per recipient the selected campaign
-    and ad group, per rule row its campaign, ad group, text and date cells.
-    Prior state must come from edits earlier in edit order than these.
-    """
-    kw = {} if bucket_width is None else {"bucket_width": bucket_width}
+def rule_log(edits: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """One rule per rule-type edit, with the row's campaign, ad group, text and date just before it."""
     e = edits.select(*EDIT_COLUMNS)
 
     # The Weekly_View selection at each rule-text edit.
@@ -91,14 +81,7 @@ def replay_rules(edits: DataFrame, selections: DataFrame | None = None, cells: D
         F.when(selecting & (F.col("row_no") == 1), _written(F.col("value"))).alias("sel_campaign"),
         F.when(selecting & (F.col("row_no") == 2), _written(F.col("value"))).alias("sel_ad_group"),
     )
-    if selections is not None:
-        prior = selections.select(
-            "edit_seq", F.lit(None).cast("timestamp_ntz").alias("ts"), "recipient",
-            F.lit("").alias("sheet"), F.lit(0).cast("bigint").alias("row_no"), F.lit(0).alias("col_no"),
-            F.lit(None).cast("string").alias("value"), *SELECTION_FIELDS,
-        )
-        sel = prior.unionByName(sel)
-    texts = carry_forward(sel, ["recipient"], "edit_seq", SELECTION_FIELDS, **kw).where(is_text_edit())
+    texts = carry_forward(sel, ["recipient"], "edit_seq", SELECTION_FIELDS, bucket_width).where(is_text_edit())
 
     # Writes to each rule row's cells, from text edits and from direct cell edits.
     stamped = texts.select(
@@ -123,12 +106,9 @@ def replay_rules(edits: DataFrame, selections: DataFrame | None = None, cells: D
         *[F.lit(None).cast("struct<v:string>").alias(c) for c in ["w_campaign", "w_ad_group", "w_text"]],
         F.lit(None).cast("struct<v:date>").alias("w_date"),
     )
-    writes = stamped.unionByName(direct)
-    if cells is not None:
-        writes = cells.select("edit_seq", "recipient", "row_no", F.lit(None).cast("string").alias("rule_type"),
-                              *CELL_FIELDS).unionByName(writes)
-    state = carry_forward(writes.unionByName(types), ["recipient", "row_no"], "edit_seq", CELL_FIELDS, **kw)
-    rules = state.where(F.col("rule_type").isNotNull()).select(
+    events = stamped.unionByName(direct).unionByName(types)
+    state = carry_forward(events, ["recipient", "row_no"], "edit_seq", CELL_FIELDS, bucket_width)
+    return state.where(F.col("rule_type").isNotNull()).select(
         "edit_seq", "recipient", "row_no",
         F.col("w_date.v").alias("rule_date"),
         F.col("w_campaign.v").alias("campaign"),
@@ -138,14 +118,6 @@ def replay_rules(edits: DataFrame, selections: DataFrame | None = None, cells: D
         rule_note("rule_type").alias("note"),
         rule_is_exact("rule_type").alias("exact"),
     )
-    new_selections = _last_writes(sel.select("recipient", "edit_seq", *SELECTION_FIELDS), ["recipient"], SELECTION_FIELDS)
-    new_cells = _last_writes(writes.select("recipient", "row_no", "edit_seq", *CELL_FIELDS), ["recipient", "row_no"], CELL_FIELDS)
-    return rules, new_selections, new_cells
-
-
-def rule_log(edits: DataFrame, bucket_width: int | None = None) -> DataFrame:
-    """One rule per rule-type edit, with the row's campaign, ad group, text and date just before it."""
-    return replay_rules(edits, bucket_width=bucket_width)[0]
 
 
 def exact_matches(weekly: DataFrame, rules: DataFrame) -> DataFrame:
@@ -161,54 +133,50 @@ GRAM = 4
 GROUP_KEYS = ["recipient", "campaign", "ad_group"]
 
 
-def _grams(text: Column, k: int) -> Column:
+def _grams(text: Column, k: Column) -> Column:
     """The distinct substrings of length k of a text (the text itself when shorter)."""
     starts = F.sequence(F.lit(1), F.greatest(F.length(text) - k + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, k)))
+    return F.array_distinct(F.transform(starts, lambda i: text.substr(i, k)))
 
 
 def _rarest_grams(rules: DataFrame, term_grams: DataFrame) -> DataFrame:
-    """Each non-empty rule keyed by its least frequent GRAM-long substring among its ad group's terms.
+    """Each non-empty rule text keyed by its least frequent GRAM-long substring among its ad group's terms.
 
-    A term containing the rule contains every one of its substrings, so any of
-    them is a correct key; the rarest gives the fewest candidates. A rule
-    shorter than GRAM is keyed by its whole text.
+    A term containing the text contains every one of its substrings, so any of
+    them is a correct key; the rarest gives the fewest candidates. A text
+    shorter than GRAM is keyed by itself.
     """
-    rule_keys = GROUP_KEYS + ["edit_seq"]
-    short = rules.where(F.length("rule_text") < GRAM).select(
-        *rules.columns, F.length("rule_text").alias("k"), F.col("rule_text").alias("gram")
-    )
-    long = rules.where(F.length("rule_text") >= GRAM).select(
-        *rules.columns, F.lit(GRAM).alias("k"), F.explode(_grams(F.col("rule_text"), GRAM)).alias("gram")
-    )
-    freq = term_grams.where(F.col("k") == GRAM).groupBy(*GROUP_KEYS, "gram").agg(F.count(F.lit(1)).alias("terms"))
+    texts = rules.select(*GROUP_KEYS, "rule_text").distinct()
+    short = texts.where(F.length("rule_text") < GRAM).withColumn("gram", F.col("rule_text"))
+    long = texts.where(F.length("rule_text") >= GRAM).withColumn("gram", F.explode(_grams(F.col("rule_text"), F.lit(GRAM))))
+    freq = term_grams.groupBy(*GROUP_KEYS, "gram").agg(F.count(F.lit(1)).alias("terms"))
     scored = long.join(freq, GROUP_KEYS + ["gram"], "left").withColumn("terms", F.coalesce("terms", F.lit(0)))
-    rarest = scored.groupBy(*rule_keys).agg(F.min_by("gram", "terms").alias("gram"))
-    return short.unionByName(long.join(rarest, rule_keys + ["gram"], "left_semi"))
+    return short.unionByName(scored.groupBy(*GROUP_KEYS, "rule_text").agg(F.min_by("gram", "terms").alias("gram")))
 
 
 def phrase_matches(weekly: DataFrame, rules: DataFrame) -> DataFrame:
     """Weekly rows whose search term contains a phrase rule's text (case-sensitive substring).
 
     Blocking on q-grams keeps the join from pairing every term with every rule
-    of its ad group: each term is expanded into its distinct substrings of
-    length 1..GRAM (linear in its length), each rule is keyed by its rarest
-    GRAM-long substring among the ad group's terms (or its whole text when
-    shorter), and only terms holding that key are tested with the exact
+    of its ad group. Only ad groups with phrase rules take part: each of their
+    distinct terms is expanded into its substrings of the lengths that the ad
+    group's rules need (linear in the term's length), each rule text is keyed by
+    its rarest one, and only terms holding that key are tested with the exact
     substring check. An empty rule text is contained in every term, so it is
     joined to its whole ad group.
     """
-    r = rules.where(~F.col("exact")).select(*GROUP_KEYS, "rule_text", "edit_seq", "note")
-    w = weekly.select(*WEEKLY_KEYS)
-    grams = w.select(
-        *WEEKLY_KEYS,
-        F.explode(F.array(*[F.struct(F.lit(k).alias("k"), _grams(F.col("search_term"), k).alias("g")) for k in range(1, GRAM + 1)])).alias("kg"),
-    ).select(*WEEKLY_KEYS, F.col("kg.k").alias("k"), F.explode("kg.g").alias("gram"))
-    keyed = _rarest_grams(r.where(F.length("rule_text") > 0), grams)
-    candidates = grams.join(keyed, GROUP_KEYS + ["k", "gram"])
-    blocked = candidates.where(F.col("search_term").contains(F.col("rule_text"))).select(*WEEKLY_KEYS, "edit_seq", "note")
-    empty = w.join(r.where(F.col("rule_text") == "").select(*GROUP_KEYS, "edit_seq", "note"), GROUP_KEYS)
-    return blocked.unionByName(empty.select(*WEEKLY_KEYS, "edit_seq", "note"))
+    phrases = rules.where(~F.col("exact")).select(*GROUP_KEYS, "rule_text", "edit_seq", "note")
+    spelled = phrases.where(F.length("rule_text") > 0)
+    needed = spelled.groupBy(*GROUP_KEYS).agg(F.collect_set(F.least(F.length("rule_text"), F.lit(GRAM))).alias("lengths"))
+    terms = weekly.select(*GROUP_KEYS, "search_term").distinct().join(needed, GROUP_KEYS)
+    grams = terms.select(
+        *GROUP_KEYS, "search_term", F.explode(F.array_distinct(F.flatten(F.transform("lengths", lambda k: _grams(F.col("search_term"), k))))).alias("gram"))
+    candidates = grams.join(_rarest_grams(spelled, grams), GROUP_KEYS + ["gram"])
+    found = candidates.where(F.col("search_term").contains(F.col("rule_text"))).select(*GROUP_KEYS, "search_term", "rule_text")
+    rows = weekly.select(*WEEKLY_KEYS)
+    matched = rows.join(found.join(spelled, GROUP_KEYS + ["rule_text"]), GROUP_KEYS + ["search_term"])
+    whole_group = rows.join(phrases.where(F.col("rule_text") == ""), GROUP_KEYS)
+    return matched.select(*WEEKLY_KEYS, "edit_seq", "note").unionByName(whole_group.select(*WEEKLY_KEYS, "edit_seq", "note"))
 
 
 def latest_rule_per_row(matches: DataFrame) -> DataFrame:
@@ -219,7 +187,12 @@ def latest_rule_per_row(matches: DataFrame) -> DataFrame:
 
 
 def notes(weekly: DataFrame, rules: DataFrame) -> DataFrame:
-    """Every weekly row with the note of its latest matching rule, '' when none matches."""
+    """Every weekly row with the note of its latest matching rule, '' when none matches.
+
+    Of rules with the same ad group, text and kind only the latest can win, so only it is matched.
+    """
+    rules = rules.groupBy(*GROUP_KEYS, "rule_text", "exact").agg(
+        F.max_by("note", "edit_seq").alias("note"), F.max("edit_seq").alias("edit_seq"))
     best = latest_rule_per_row(exact_matches(weekly, rules).unionByName(phrase_matches(weekly, rules)))
     joined = weekly.select(*WEEKLY_KEYS).join(best, WEEKLY_KEYS, "left")
     return joined.select(*WEEKLY_KEYS, F.coalesce("note", F.lit("")).alias("note"), "rule_seq")

@@ -75,8 +75,8 @@ def noted_term_spend(spark: SparkSession, root: str) -> DataFrame:
 def uncovered_zero_sale_terms(spark: SparkSession, root: str, min_cost: str = "5.00") -> DataFrame:
     """Per rep, weekly terms that cost at least min_cost, sold nothing and no rule of theirs covers yet."""
     weekly, rules = _weekly_and_rules(spark, root)
-    noted = kw.notes(weekly, rules).where(F.col("note") == "")
     zero = weekly.where(
         (F.col("ads_cost") >= F.lit(min_cost).cast("decimal(18,2)")) & ((F.col("same_sales") + F.col("other_sales")) == 0)
     )
+    noted = kw.notes(zero, rules).where(F.col("note") == "")
     return zero.join(noted.select(*kw.WEEKLY_KEYS), kw.WEEKLY_KEYS, "left_semi").select(*kw.WEEKLY_KEYS, "clicks", "ads_cost")

@@ -1,12 +1,9 @@
 """The rule log and the noted weekly tables, kept current as sheet edits stream in.
 
-State carried between batches is what the workbooks hold: per recipient the
-Weekly_View selection, per rule row its campaign, ad group, text and date
-cells. Each batch replays its edits after that state, appends the rules it
-finds under its batch id (a replayed batch rewrites the same partition),
-and commits the new state as the version of that batch. Edits are assumed
-to arrive in edit order across batches, as the workbooks emit them; within
-a batch any order is fine.
+Edits may arrive in any order: a late one counts at its place in edit order and
+can change rules written before. So the edits themselves are kept, dealt into
+parts by recipient, and each batch replays the parts it touches and replaces
+their rules. A replayed batch writes the same edits and rules again.
 """
 
 from __future__ import annotations
@@ -20,7 +17,7 @@ from shelfwise.session import work_path
 from shelfwise.sinks.publish import publish_by_recipient
 from shelfwise.sinks.versions import VersionedTable
 from shelfwise.sources import stream_table
-from shelfwise.streaming.runner import path_exists, previous_version, run_available
+from shelfwise.streaming.runner import path_exists, run_available, write_partitions
 
 RULE_SCHEMA = (
     "edit_seq bigint, recipient string, row_no bigint, rule_date date, campaign string, ad_group string, "
@@ -30,79 +27,66 @@ NOTE_SCHEMA = (
     "recipient string, campaign string, ad_group string, keyword string, match_type string, search_term string, "
     "note string, rule_seq bigint"
 )
+# Groups of recipients whose edits are stored and replayed together.
+PARTS = 16
 
 
-def _replay_batch(state: VersionedTable, batch: DataFrame, batch_id: int):
-    prev = previous_version(state, batch_id)
-    selections = state.read("selections", prev) if prev is not None else None
-    cells = state.read("cells", prev) if prev is not None else None
-    return kw.replay_rules(batch, selections, cells)
+def _in_parts(df: DataFrame) -> DataFrame:
+    return df.withColumn("part", F.pmod(F.xxhash64("recipient"), F.lit(PARTS)).cast("int")).hint("rebalance", F.col("part"))
 
 
-def _read_rules(spark: SparkSession, path: str) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], RULE_SCHEMA)
-    return spark.read.schema(RULE_SCHEMA).parquet(path).select(*kw.RULE_COLUMNS)
+def _read_rules(spark: SparkSession, base: str) -> DataFrame:
+    if not path_exists(spark, f"{base}/rules"):
+        return spark.createDataFrame([], f"{RULE_SCHEMA}, part int")
+    return spark.read.schema(f"{RULE_SCHEMA}, part int").parquet(f"{base}/rules")
+
+
+def _take_in(batch: DataFrame, batch_id: int, base: str) -> DataFrame:
+    """Stores a batch's edits, replays the parts they belong to, and returns the rules of those parts."""
+    spark = batch.sparkSession
+    edits = _in_parts(kw.rule_edits(batch)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    write_partitions(edits, f"{base}/edits", ["part", "batch_id"])
+    stored = spark.read.schema(edits.schema).parquet(f"{base}/edits")
+    touched = [r.part for r in stored.where(F.col("batch_id") == batch_id).select("part").distinct().collect()]
+    rules = kw.rule_log(stored.where(F.col("part").isin(touched)))
+    write_partitions(_in_parts(rules), f"{base}/rules", ["part"])
+    return _read_rules(spark, base).where(F.col("part").isin(touched)).select(*kw.RULE_COLUMNS)
 
 
 def rule_log_stream(spark: SparkSession, root: str, target: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streams sheet edits into an append-only rule table; returns the rules found so far."""
+    """Streams sheet edits, in any order, into a rule table; returns the rules found so far."""
     base = target or work_path(spark, "rule_log_stream")
-    state = VersionedTable(spark, f"{base}/state")
-    rules_path = f"{base}/rules"
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        rules, selections, cells = _replay_batch(state, batch, batch_id)
-        rules.write.mode("overwrite").parquet(f"{rules_path}/batch_id={batch_id}")
-        state.commit({"selections": selections, "cells": cells}, {"batch_id": batch_id}, version=batch_id + 1)
-        batch.unpersist()
+        _take_in(batch, batch_id, base)
 
     run_available(stream_table(spark, root, "sheet_edits", max_files_per_trigger), step, f"{base}/_checkpoint")
-    return _read_rules(spark, rules_path)
+    return _read_rules(spark, base).select(*kw.RULE_COLUMNS)
 
 
 def negative_keyword_notes_stream(spark: SparkSession, root: str, target: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams sheet edits and updates each recipient's noted weekly table as rules arrive.
 
-    The weekly extract is computed once and kept as a table. Per batch, the new
-    rules are matched against it, merged into the notes so far (the greatest
-    rule edit_seq wins, whatever the arrival order), and only the recipients
-    that received rules are republished.
+    The weekly extract is computed once and kept as a table; it and the first
+    publication, without any rule, count as done only once they are committed.
+    Per batch, only the recipients who made edits are matched and published again.
     """
     base = target or work_path(spark, "notes_stream")
-    state = VersionedTable(spark, f"{base}/state")
-    weekly_path, published = f"{base}/weekly", f"{base}/published"
-    extract = rep_weekly_extract(spark, root)
-    if not path_exists(spark, weekly_path):
-        extract.write.parquet(weekly_path)
-    weekly = spark.read.schema(extract.schema).parquet(weekly_path)
-    if not path_exists(spark, published):
+    published = f"{base}/published"
+    start = VersionedTable(spark, f"{base}/start")
+    if start.latest() is None:
+        start.commit({"weekly": rep_weekly_extract(spark, root).select(*kw.WEEKLY_KEYS)}, {"step": "weekly extract"}, version=1)
+    weekly = start.read("weekly", 1)
+    if start.latest() == 1:
         publish_by_recipient(kw.notes(weekly, spark.createDataFrame([], RULE_SCHEMA)), published)
+        start.commit({}, {"step": "first publication"}, version=2)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        prev = previous_version(state, batch_id)
-        rules, selections, cells = _replay_batch(state, batch, batch_id)
-        rules = rules.persist()
-        found = kw.latest_rule_per_row(kw.exact_matches(weekly, rules).unionByName(kw.phrase_matches(weekly, rules)))
-        found = found.withColumnRenamed("note", "n").withColumnRenamed("rule_seq", "s")
-        if prev is not None:
-            old = state.read("notes", prev).withColumnRenamed("note", "n").withColumnRenamed("rule_seq", "s")
-            found = old.unionByName(found)
-        merged = found.groupBy(*kw.WEEKLY_KEYS).agg(F.max_by("n", "s").alias("note"), F.max("s").alias("rule_seq"))
-        version = state.commit({"selections": selections, "cells": cells, "notes": merged}, {"batch_id": batch_id},
-                               version=batch_id + 1)
-        touched = rules.select("recipient").distinct()
-        notes = state.read("notes", version)
-        noted = weekly.select(*kw.WEEKLY_KEYS).join(touched, "recipient", "left_semi").join(notes, kw.WEEKLY_KEYS, "left")
-        publish_by_recipient(
-            noted.select(*kw.WEEKLY_KEYS, F.coalesce("note", F.lit("")).alias("note"), "rule_seq"), published
-        )
-        rules.unpersist()
-        batch.unpersist()
+        rules = _take_in(batch, batch_id, base)
+        editors = kw.rule_edits(batch).select("recipient").distinct()
+        publish_by_recipient(kw.notes(weekly.join(editors, "recipient", "left_semi"), rules), published)
 
     run_available(stream_table(spark, root, "sheet_edits", max_files_per_trigger), step, f"{base}/_checkpoint")
     return spark.read.schema(NOTE_SCHEMA).parquet(published).select(*kw.WEEKLY_KEYS, "note", "rule_seq")

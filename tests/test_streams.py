@@ -59,24 +59,29 @@ def test_daily_units_stream_restarts_and_replays(spark, sf0001, tmp_dir):
 
 
 def edit_parts(source):
-    edits = pq.read_table(f"{source}/sheet_edits.parquet").sort_by("edit_seq")
-    return split_rows(edits, 3)
+    """Edits dealt over three files so that later edits lie in files that arrive first."""
+    edits = pq.read_table(f"{source}/sheet_edits.parquet").sort_by([("edit_seq", "descending")])
+    third = pc.cast(pc.divide(edits.column("edit_seq"), 50), pa.int64()).to_pylist()
+    return [edits.filter(pa.array([t % 3 == i for t in third])) for i in range(3)]
 
 
-def test_rule_log_stream_equals_batch(spark, sf001, tmp_dir):
+def test_rule_log_stream_takes_edits_in_any_order(spark, sf001, tmp_dir):
     landing = Landing(sf001, tmp_dir, "sheet_edits", edit_parts(sf001))
     target = f"{tmp_dir}/out"
-    landing.land([0])
+    landing.land([2])
     rules.rule_log_stream(spark, tmp_dir, target, max_files_per_trigger=1)
-    landing.land([1, 2])
+    landing.land([1, 0])
     got = rules.rule_log_stream(spark, tmp_dir, target, max_files_per_trigger=1)
     assert rows(got) == rows(keywords.rule_log(spark, sf001))
     assert rows(rules.rule_log_stream(spark, tmp_dir, target)) == rows(got)
 
 
-def test_notes_stream_equals_batch(spark, sf001, tmp_dir):
+def test_notes_stream_takes_edits_in_any_order_and_mends_a_broken_start(spark, sf001, tmp_dir):
     landing = Landing(sf001, tmp_dir, "sheet_edits", edit_parts(sf001))
-    landing.land([0, 1, 2])
+    os.makedirs(f"{tmp_dir}/out/start/v=000001/weekly")  # a first write that never ended
+    landing.land([2])
+    rules.negative_keyword_notes_stream(spark, tmp_dir, f"{tmp_dir}/out")
+    landing.land([1, 0])
     got = rules.negative_keyword_notes_stream(spark, tmp_dir, f"{tmp_dir}/out", max_files_per_trigger=1)
     assert rows(got) == rows(keywords.negative_keyword_notes(spark, sf001))
 
