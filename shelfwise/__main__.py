@@ -19,6 +19,7 @@ JOB_MODULES = [
     "shelfwise.plans.orders",
     "shelfwise.plans.inventory",
     "shelfwise.plans.ingest",
+    "shelfwise.plans.transactions",
     "shelfwise.streaming.daily_units",
     "shelfwise.streaming.rules",
     "shelfwise.streaming.term_deltas",

@@ -83,3 +83,22 @@ def stock_cover(spark: SparkSession, root: str, end_day: dt.date = DEFAULT_END_D
         "days_of_cover",
         F.when(F.col("units_28d") != 0, F.col("on_hand").cast("double") / (F.col("units_28d").cast("double") / 28.0)),
     )
+
+
+def stock_reorder_list(spark: SparkSession, root: str, end_day: dt.date = DEFAULT_END_DAY, lead_days: int = 30) -> DataFrame:
+    """Catalog rows whose stock runs out within the lead time, with the whole cases that would cover it.
+
+    A SKU's case size is that of its latest shipment line. Without one, stock
+    counts as in `stock_cover` and no number of cases is given.
+    """
+    sized = read_table(spark, root, "shipment_lines", ["sku", "units_per_case", "ship_date"]).where("units_per_case > 0")
+    cases = sized.groupBy("sku").agg(F.max(F.struct("ship_date", "units_per_case"))["units_per_case"].alias("units_per_case"))
+    stock = stock_cover(spark, root, end_day).where("units_28d > 0").join(cases, "sku", "left")
+    in_units = F.col("on_hand").cast("double") * F.col("units_per_case") / (F.col("units_28d") / 28.0)
+    short = stock.withColumn("days_of_cover", F.coalesce(in_units, "days_of_cover")).where(F.col("days_of_cover") < lead_days)
+    # In ten-thousandths of a unit over 28 days, so that whole numbers decide how many cases are enough.
+    missing = F.lit(lead_days * 10_000) * F.col("units_28d") - (F.col("on_hand") * 10_000).cast("bigint") * F.col("units_per_case") * 28
+    per_case = F.col("units_per_case") * 280_000
+    counted = short.withColumn("missing", missing).withColumn("per_case", per_case)
+    return counted.select("row_no", "sku", "on_hand", "units_28d", "units_per_case", "days_of_cover",
+                          F.expr("(missing + per_case - 1) div per_case").alias("cases_to_ship"))

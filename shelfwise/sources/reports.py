@@ -57,14 +57,21 @@ def report_manifest(spark: SparkSession, folder: str, pattern: str) -> DataFrame
 
 
 def classify_reports(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Labels each numbered report file by the marker column its header line holds."""
-    rows = []
-    for path in paths:
-        header = (head_lines(spark, path, 1, LATIN_1) or [""])[0].split("\t")
-        kind = "fee_preview" if FEE_MARKER in header else "storage" if STORAGE_MARKER in header else None
-        marker = FEE_MARKER if kind == "fee_preview" else STORAGE_MARKER if kind == "storage" else None
-        rows.append((path.rsplit("/", 1)[-1], kind, marker, len(header)))
-    return spark.createDataFrame(rows, "file_name string, kind string, marker string, header_columns int")
+    """Labels each numbered report file by the marker column its header line holds.
+
+    The header is the first line of a file's first block, picked in one Spark
+    scan. A file without any line has no kind and one empty column.
+    """
+    files = spark.createDataFrame([(path.rsplit("/", 1)[-1],) for path in paths], "file_name string")
+    if not paths:
+        return files.select("file_name", *[F.lit(None).cast(t).alias(c) for c, t in (("kind", "string"), ("marker", "string"), ("header_columns", "int"))])
+    lines = spark.read.text(paths).select("value", F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("at"))
+    first = lines.where("at = 0").withColumn("line", F.monotonically_increasing_id()).groupBy("file_name").agg(F.min_by("value", "line").alias("header"))
+    header = F.split(F.coalesce("header", F.lit("")), "\t")
+    marker = F.when(F.array_contains(header, FEE_MARKER), FEE_MARKER).when(F.array_contains(header, STORAGE_MARKER), STORAGE_MARKER)
+    kind = F.when(F.col("marker") == FEE_MARKER, "fee_preview").when(F.col("marker") == STORAGE_MARKER, "storage")
+    marked = files.join(first, "file_name", "left").select("file_name", marker.alias("marker"), F.size(header).alias("header_columns"))
+    return marked.select("file_name", kind.alias("kind"), "marker", "header_columns")
 
 
 def _cast(column: str, type_name: str) -> F.Column:
