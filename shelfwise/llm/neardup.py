@@ -160,9 +160,9 @@ def _remaining_links(work: Workspace, lists: DataFrame, labels: DataFrame, signa
 
 
 def _posted(work: Workspace, nodes: DataFrame) -> DataFrame:
-    """The lists to merge: key, node and `spread`, how widely the node's values are shared."""
+    """The lists to merge: key (coordinate, then the value's 32 bits), node and `spread`, how widely the node's values are shared."""
     postings = nodes.select("node", F.posexplode("signature").alias("coordinate", "value")).select(
-        "node", (F.shiftleft(F.col("coordinate").cast("long"), 32) + F.col("value")).alias("key"))
+        "node", F.shiftleft(F.col("coordinate").cast("long"), 32).bitwiseOR(F.col("value").cast("long").bitwiseAND(0xFFFFFFFF)).alias("key"))
     shared = postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
     merged = COORDINATES - MATCHES + 1
     # Values that no other document has come first in the rarest-first order, and need no list.

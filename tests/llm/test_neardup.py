@@ -73,6 +73,16 @@ def test_long_lists_lose_no_link(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == brute_force(rows)
 
 
+def test_short_texts_that_share_a_run(spark):
+    """Few shingles give signature values over the whole 32-bit range, and the shared run puts them in lists."""
+    rows = []
+    for family in range(20):
+        shared = " ".join(f"f{family}w{i}" for i in range(5))
+        rows += [(len(rows) + i, f"{shared} last{i % 38}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == brute_force(rows)
+
+
 def test_odd_rows_and_empty_table(spark):
     text = "a b c d e f g"
     docs = spark.createDataFrame([(1, text, "x", 1), (1, text, "x", 1), (None, text, "x", 1), (2, text, None, None)], SCHEMA)
