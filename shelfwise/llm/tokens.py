@@ -4,10 +4,14 @@ A byte-level BPE with the usual split pattern never merges across the borders
 between words, spaces and marks. Texts are cut at borders that are certain from
 the bytes alone, equal pieces are found by their hashes, and the tokenizers
 library encodes each distinct piece. The ids are those of encoding whole texts.
+
+Added tokens of the tokenizer file, such as an end-of-text mark, are pieces of
+their own wherever a text spells them out, and part the text around them.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -62,7 +66,8 @@ class PieceEncoder:
         from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = sorted((token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, added)) or b"(?!)")
         level = ByteLevel(add_prefix_space=False, use_regex=False)
         # The printable character that stands for each ASCII byte and each byte of two-byte letters.
         shown = {byte: level.pre_tokenize_str(chr(byte))[0][0] for byte in range(128)}
@@ -83,7 +88,7 @@ class PieceEncoder:
     def _encode_piece(self, piece: bytes) -> list[int]:
         text = piece.decode()
         word = text[1:] if text[0] == " " else text
-        if word.isalpha():  # a single word, with or without its leading space
+        if word.isalpha() and not self.added.fullmatch(piece):  # a single word, with or without its leading space
             try:
                 return [token.id for token in self.tokenizer.model.tokenize(piece.decode("latin-1").translate(self.shown))]
             except KeyError:
@@ -102,18 +107,28 @@ class PieceEncoder:
         self.used += len(ids)
         return slot
 
+    def _piece_starts(self, text: bytes, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where pieces begin, with each added token whole."""
+        if not self.added.search(text):
+            return piece_starts(data, offsets)
+        found = [token.span() for low, high in zip(offsets[:-1].tolist(), offsets[1:].tolist()) for token in self.added.finditer(text, low, high)]
+        spans = np.array(found, dtype=np.int64).reshape(-1, 2)
+        starts = piece_starts(data, np.union1d(offsets, spans))
+        before = np.searchsorted(spans[:, 0], starts)  # added tokens that begin before each start
+        return starts[starts >= np.append(0, spans[:, 1])[before]]
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and where each text's ids begin (one more entry than texts)."""
         if len(data) == 0:
             return np.zeros(0, dtype=np.uint32), np.zeros(len(offsets), dtype=np.int64)
         if len(self.slots) > REMEMBERED:
             self._forget()
-        starts = piece_starts(data, offsets)
+        text = data.tobytes()
+        starts = self._piece_starts(text, data, offsets)
         ends = np.append(starts[1:], len(data))
         keys, example, which = np.unique(SpanHasher(data)(starts, ends), return_index=True, return_inverse=True)
         known = np.fromiter((self.slots.get(k, -1) for k in keys.tolist()), dtype=np.int64, count=len(keys))
         new = np.flatnonzero(known < 0)
-        text = data.tobytes()
         for at, key, low, high in zip(new.tolist(), keys[new].tolist(), starts[example[new]].tolist(), ends[example[new]].tolist()):
             known[at] = self._remember(key, text[low:high])
         slots = known[which]

@@ -19,7 +19,6 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 def check(docs, rows, capacity):
     whole = Tokenizer.from_file(PATH)
-    whole.encode_special_tokens = True
     ids = {d.doc_id: np.array(whole.encode(d.text or "", add_special_tokens=False).ids + [0], dtype="<u4") for d in docs}
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:

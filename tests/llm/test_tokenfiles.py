@@ -26,7 +26,6 @@ def test_round_trip(few, times):
 
 def check(rows, docs):
     whole = Tokenizer.from_file(PATH)
-    whole.encode_special_tokens = True
     start, want = 0, []
     for d in sorted(docs, key=lambda d: d.doc_id):
         ids = np.array(whole.encode(d.text or "", add_special_tokens=False).ids + [2], dtype="<u4")

@@ -14,7 +14,6 @@ from shelfwise.llm.tokens import encoded_texts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WHOLE = Tokenizer.from_file(PATH)
-WHOLE.encode_special_tokens = True
 PARTS = ["a", "the", "Word", "é", "ñó", "×", "÷", "ß", "'", "'s", "'ll", "’", ",", ".", "!!", "—", "%%%", "1", "42", "²", "½", " ", "  ", "\n", "\n\n", "\t",
          " ", " ", "　", "\x85", "日本", "й", "🙂", "́", "<|endoftext|>", "_", "\r\n", "\x00"]
 
@@ -32,3 +31,8 @@ def test_made_up_mixtures(texts):
 
 def test_documents_and_empty_texts(sf001):
     same([None, "", *pq.read_table(f"{sf001}/documents.parquet").column("text").to_pylist(), ""])
+
+
+def test_added_tokens_are_single_ids():
+    same(["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "x  <|endoftext|>", "<|endof", "text|>", "it'<|endoftext|>s"])
+    assert [ids.tolist() for ids in encoded_texts(PATH, pa.array(["<|endoftext|>"]))] == [[WHOLE.token_to_id("<|endoftext|>")]]
