@@ -6,45 +6,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import filename_period
-from shelfwise.plans.ingest import SETTLEMENT_AMOUNTS, publish_load, settlement_checks
+from shelfwise.plans.ingest import SETTLEMENT_AMOUNTS, SETTLEMENT_COLUMNS, publish_load, settlement_checks
 from shelfwise.session import work_path
 from shelfwise.sources import read_table
 
 TRANSACTION_COLUMNS = ["batch", "day", "date_time", "type", "order_id", "sku", "fulfillment", "quantity", *SETTLEMENT_AMOUNTS]
 
 
-def _dated_transactions(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Typed transactions with their UTC day, and the file that each day is taken from (day, batch)."""
-    rows = read_table(spark, root, "settlement_rows")
-    typed = settlement_checks(rows).where(F.col("reason").isNull()).select(
+def _checked_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Settlement lines with typed fields, and `reason` for those that do not parse or have no date."""
+    checked = settlement_checks(read_table(spark, root, "settlement_rows"))
+    return checked.withColumn("reason", F.coalesce("reason", F.when(F.col("_ts").isNull(), F.lit("no date_time"))))
+
+
+def _once(checked: DataFrame) -> DataFrame:
+    """Good lines, as often as the file that repeats each most: overlaps count once, and equal lines within a file all count."""
+    line = ["day", "date_time", "settlement_id", "type", "order_id", "sku", "description", "marketplace", "fulfillment", "quantity", *SETTLEMENT_AMOUNTS]
+    typed = checked.where(F.col("reason").isNull()).select(
         "batch", F.date_from_unix_date(F.floor(F.unix_seconds("_ts") / 86400).cast("int")).alias("day"), F.col("_ts").alias("date_time"),
-        "type", "order_id", "sku", "fulfillment", F.col("_quantity").alias("quantity"), *[F.col(f"_{c}").alias(c) for c in SETTLEMENT_AMOUNTS])
+        "settlement_id", "type", "order_id", "sku", "description", "marketplace", "fulfillment", F.col("_quantity").alias("quantity"),
+        *[F.col(f"_{c}").alias(c) for c in SETTLEMENT_AMOUNTS])
     start, end = filename_period("batch")
-    periods = rows.select("batch").distinct().select("batch", start.alias("start"), end.alias("end")).where("start <= end")
-    days = periods.select("batch", F.date_diff("end", "start").alias("length"), F.explode(F.sequence("start", "end")).alias("day"))
-    return typed, days.groupBy("day").agg(F.max(F.struct("length", "batch"))["batch"].alias("batch"))
+    copies = typed.groupBy("batch", *line).agg(F.count("*").cast("int").alias("copies"))
+    fullest = copies.groupBy(*line).agg(F.max(F.struct("copies", F.date_diff(end, start).alias("length"), "batch")).alias("file"))
+    return fullest.select("*", F.explode(F.array_repeat("file.batch", F.col("file.copies"))).alias("batch")).select(*TRANSACTION_COLUMNS)
 
 
 def transactions_once(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Every transaction once, although the periods of the downloaded files overlap.
 
-    Each day is taken from the file with the longest period that covers it (on a
-    tie the greatest name). Rows dated outside their own file's period are left
-    out and written beside the result, as its quarantine table.
+    A line that several files hold is taken from the one that repeats it most (on
+    a tie the file with the longest period, then the greatest name), whatever the
+    file's period. Lines that do not parse or have no date are written beside the
+    result, as its quarantine table.
     """
-    typed, chosen = _dated_transactions(spark, root)
-    start, end = filename_period("batch")
-    outside = typed.where(~F.coalesce(F.col("day").between(start, end), F.lit(False))).withColumn("reason", F.lit("outside the file's period"))
-    once = typed.join(chosen, ["batch", "day"]).select(*TRANSACTION_COLUMNS)
-    written, _ = publish_load(spark, target or work_path(spark, "transactions_once"), once, outside, "day", {"table": "transactions"})
+    checked = _checked_lines(spark, root)
+    bad = checked.where(F.col("reason").isNotNull()).select(*SETTLEMENT_COLUMNS, "reason")
+    written, _ = publish_load(spark, target or work_path(spark, "transactions_once"), _once(checked), bad, "day", {"table": "transactions"})
     return written
 
 
 def fulfilment_fee_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per SKU, fulfilment fees charged on orders against those of the newest fee preview that states one."""
-    typed, chosen = _dated_transactions(spark, root)
-    orders = typed.where((F.col("type") == "Order") & (F.col("fulfillment") == "Amazon") & F.col("sku").isNotNull())
-    charged = orders.join(chosen, ["batch", "day"]).groupBy("sku").agg(
+    orders = _once(_checked_lines(spark, root)).where((F.col("type") == "Order") & (F.col("fulfillment") == "Amazon") & F.col("sku").isNotNull())
+    charged = orders.groupBy("sku").agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
         (-F.coalesce(F.sum("fba_fees"), F.lit(0))).cast("decimal(18,2)").alias("charged_fees"))
     fee = F.col("expected_fulfillment_fee_per_unit").cast("decimal(18,2)")

@@ -20,19 +20,21 @@ def write(spark, root, name, rows, schema):
     spark.createDataFrame(rows, schema).write.parquet(f"{root}/{name}.parquet")
 
 
-def test_each_day_comes_from_its_longest_file(spark, tmp_path):
+def test_every_line_counts_once_over_all_files(spark, tmp_path):
     rows = [line(WEEK, "2026-06-02", "o1"), line(WEEK, "2026-06-06", "o2"), line(FORTNIGHT, "2026-06-06", "o2"), line(FORTNIGHT, "2026-06-06", "o2"),
-            line(FORTNIGHT, "2026-06-01", "early"), line("other.csv", "2026-06-02", "o9"), line(WEEK, "2026-06-03", "o3", "B", "", "Refund")]
+            line(FORTNIGHT, "2026-06-01", "early"), line("other.csv", "2026-06-02", "o9"), line(WEEK, "2026-06-03", "o3", "B", "", "Refund"),
+            line(WEEK, "2026-06-06", "week only"), line(WEEK, "2026-06-04", "bad", fee="three")]
     write(spark, tmp_path, "settlement_rows", rows, ", ".join(f"{c} string" for c in COLUMNS))
     write(spark, tmp_path, "fee_previews", [("1.txt", "A", D("1.00")), ("2.txt", "A", D("1.25")), ("2.txt", "A", D("1.20")), ("3.txt", "A", None)],
           "file_name string, sku string, expected_fulfillment_fee_per_unit decimal(18,2)")
     got = sorted((r.day, r.order_id, r.batch) for r in transactions.transactions_once(spark, str(tmp_path), f"{tmp_path}/out").collect())
     june = lambda day: dt.date(2026, 6, day)
-    assert got == [(june(2), "o1", WEEK), (june(3), "o3", WEEK), (june(6), "o2", FORTNIGHT), (june(6), "o2", FORTNIGHT)]
+    assert got == [(june(1), "early", FORTNIGHT), (june(2), "o1", WEEK), (june(2), "o9", "other.csv"), (june(3), "o3", WEEK),
+                   (june(6), "o2", FORTNIGHT), (june(6), "o2", FORTNIGHT), (june(6), "week only", WEEK)]
     left_out = spark.read.parquet(f"{tmp_path}/out/v=000001/quarantine").collect()
-    assert sorted(r.order_id for r in left_out) == ["early", "o9"]
+    assert sorted(r.order_id for r in left_out) == ["bad"]
     audit = [tuple(r) for r in transactions.fulfilment_fee_audit(spark, str(tmp_path)).collect()]
-    assert audit == [("A", 6, D("9.00"), D("1.25"), D("7.50"), D("1.50"))]
+    assert audit == [("A", 12, D("18.00"), D("1.25"), D("15.00"), D("3.00"))]
 
 
 def test_cases_that_cover_the_lead_time(spark, tmp_path):
