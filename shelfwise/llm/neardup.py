@@ -172,7 +172,7 @@ def _posted(work: Workspace, nodes: DataFrame) -> DataFrame:
     return work.store(lists, "lists")
 
 
-def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of `docs` (doc_id, text): doc_id, n_shingles, component_id, kept.
 
     Documents are linked when their sets of distinct `words`-word shingles (A-Z
@@ -232,5 +232,5 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 80) -> DataF
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Near-duplicate groups over the whole document table."""
-    return near_duplicates(read_table(spark, root, "documents", ["doc_id", "text"]))
+    """Near-duplicate groups over the whole document table, by four-word shingles."""
+    return near_duplicates(read_table(spark, root, "documents", ["doc_id", "text"]), words=4)

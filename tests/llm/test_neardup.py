@@ -49,7 +49,7 @@ def test_groups_match_all_pairs(spark):
     rows += [(1, None), (2, ""), (3, " \t\n"), (4, "One  two"), (5, "one\ttwo "), (6, "É a b c d"), (7, "é a b c d")]
     rng.shuffle(rows)
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA)
-    got = {r.doc_id: r for r in near_duplicates(docs).collect()}
+    got = {r.doc_id: r for r in near_duplicates(docs, words=4).collect()}
     want = brute_force(rows)
     assert {i: r.component_id for i, r in got.items()} == want
     assert all(r.kept == (i == want[i]) for i, r in got.items())
@@ -70,7 +70,7 @@ def test_long_lists_lose_no_link(spark, monkeypatch):
                 copy[at] = f"x{rng.randrange(3)}"
             rows.append((len(rows), " ".join(copy)))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == brute_force(rows)
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs, words=4).collect()} == brute_force(rows)
 
 
 def test_short_texts_that_share_a_run(spark):
@@ -80,7 +80,15 @@ def test_short_texts_that_share_a_run(spark):
         shared = " ".join(f"f{family}w{i}" for i in range(5))
         rows += [(len(rows) + i, f"{shared} last{i % 38}") for i in range(40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == brute_force(rows)
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs, words=4).collect()} == brute_force(rows)
+
+
+def test_shingles_have_five_words_by_default(spark):
+    """One changed word of 40 leaves 33 of 41 four-word shingles in common, but only 31 of 41 five-word ones."""
+    words = [f"w{i}" for i in range(40)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join([*words[:20], "other", *words[21:]]))], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == {1: 1, 2: 2}
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs, words=4).collect()} == {1: 1, 2: 1}
 
 
 def test_odd_rows_and_empty_table(spark):
