@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from shelfwise.llm.trees import DecisionTree, grow
 from shelfwise.sources.tables import read_table
 
-# Elements whose content is never text of the page.
-UNREAD = "head script style noscript template svg math iframe object canvas textarea select button title".split()
+# Elements whose content is never text of the page. The first ones hold plain characters up to their end tag, or to the end of the page.
+RAW = "script style iframe textarea title".split()
+UNREAD = [*RAW, *"noscript template svg math object canvas select button".split()]
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements, and words of class, id and role attributes, of parts that serve the page.
@@ -32,10 +33,13 @@ SERVICE_TAGS = set("nav footer aside form dialog menu".split())
 SERVICE_WORDS = set("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus
     footer form header masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promotion related reply replies respond search
     share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+# First words of class names that tell what a layout has or lacks, not what the element is: with-sidebar, no-comments.
+LAYOUT_WORDS = {"has", "no", "with", "without"}
 ARTICLE_TAGS = {"article", "main"}
 ARTICLE_WORDS = {"article", "main", "post", "story", "entry", "articlebody"}
 
-_SKIPPED = re.compile(r"<!--.*?(?:-->|\Z)|<(" + "|".join(UNREAD) + r")\b[^>]*>.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE)
+_SKIPPED = re.compile(r"<!--|<(" + "|".join(UNREAD) + r")\b[^>]*>", re.IGNORECASE)
+_ENDS = {"": re.compile("-->")} | {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in UNREAD}
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?][^>]*>|<[/a-zA-Z][^>]*\Z""")
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _WORDS = re.compile(r"[a-z]+")
@@ -83,20 +87,46 @@ def _part(tag: str, attributes: str) -> str:
     """article, service or nothing, for an element that opens."""
     words: set[str] = set()
     for found in _MARKS.finditer(attributes):
-        words.update(_WORDS.findall((found[1] or found[2] or found[3] or "").lower()))
+        for name in (found[1] or found[2] or found[3] or "").lower().split():
+            named = _WORDS.findall(name)
+            if named and named[0] not in LAYOUT_WORDS:
+                words.update(named)
     if tag in SERVICE_TAGS or words & SERVICE_WORDS and tag not in ("body", "html", "article", "main"):
         return "service"
+    if tag in ARTICLE_TAGS and not words & SERVICE_WORDS:
+        return "own article"
     return "article" if tag in ARTICLE_TAGS or words & ARTICLE_WORDS else ""
 
 
+def _readable(page: str) -> str:
+    """The page without comments and unread elements; of an element that never ends, only the tag goes."""
+    kept: list[str] = []
+    endless: set[str] = set()
+    at = 0
+    while found := _SKIPPED.search(page, at):
+        kept.append(page[at : found.start()])
+        name, at = (found[1] or "").lower(), found.end()
+        if name in endless or name in ("svg", "math") and found[0].endswith("/>"):
+            continue
+        end = _ENDS[name].search(page, at)
+        if end:
+            at = end.end()
+        elif not name or name in RAW:
+            at = len(page)
+        else:
+            endless.add(name)
+    return " ".join([*kept, page[at:]])
+
+
 def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     """Blocks in page order: text, words, words in links, in an article, in a part that serves the page."""
-    page = _SKIPPED.sub(" ", page)
+    page = _readable(page)
     blocks: list[tuple[str, int, int, bool, bool]] = []
     pieces: list[str] = []
     linked: list[str] = []
     stack: list[tuple[str, str]] = []
     unclosed: Counter[str] = Counter()
+    outside: list[int] = []  # service parts around an article of its own, which do not count inside it
     articles = services = links = 0
 
     def close_block() -> None:
@@ -112,6 +142,15 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
             if links:
                 linked.append(pieces[-1])
 
+    def leave() -> str:
+        nonlocal articles, services, links
+        gone, part = stack.pop()
+        unclosed[gone] -= 1
+        articles, services, links = articles - part.endswith("article"), services - (part == "service"), links - (gone == "a")
+        if part == "own article":
+            services += outside.pop()
+        return gone
+
     at = 0
     for tag in _TAG.finditer(page):
         read(page[at : tag.start()])
@@ -124,18 +163,20 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
         if tag[1]:
             gone = ""
             while unclosed[name] and gone != name:  # elements left open inside end with it
-                gone, part = stack.pop()
-                unclosed[gone] -= 1
-                articles, services, links = articles - (part == "article"), services - (part == "service"), links - (gone == "a")
+                gone = leave()
         elif name not in VOID:
             if name in ("p", "li", "a") and stack and stack[-1][0] == name:  # a paragraph, item or link ends where the next begins
-                gone, part = stack.pop()
-                unclosed[gone] -= 1
-                articles, services, links = articles - (part == "article"), services - (part == "service"), links - (gone == "a")
+                leave()
             part = _part(name, tag[3] or "")
             if name == "header":  # a page's header serves it, an article's holds its title
                 part = "" if articles else "service"
-            articles, services, links = articles + (part == "article"), services + (part == "service"), links + (name == "a")
+            if part == "own article":  # a wrapper's or form's mark does not reach it; one inside an article, menu or aside serves like its surroundings
+                if articles or any(unclosed[tag_name] for tag_name in SERVICE_TAGS - {"form"}):
+                    part = "article"
+                else:
+                    outside.append(services)
+                    services = 0
+            articles, services, links = articles + part.endswith("article"), services + (part == "service"), links + (name == "a")
             stack.append((name, part))
             unclosed[name] += 1
     read(page[at:])

@@ -22,6 +22,15 @@ def test_marked_and_unmarked_pages():
         f"Tom & Jérôme {LONG} Yes. abc <i> 1 2 next End", f"Heading {LONG} {LONG}", "", "", "", ""]
 
 
+def test_articles_after_unclosed_elements_and_in_marked_wrappers():
+    for page in (f"<html><head><title>T</title><meta charset=utf-8><body><article><p>{LONG}</article>", f"<head><title>T</title><p>{LONG}",
+                 f"<button>&times;<article><p>{LONG}</article>", f"<svg/><article><p>{LONG}</article><svg></svg>",
+                 f"<div class='layout with-sidebar'><p>{LONG}</div>", f"<div class='post no-comments'><p>{LONG}</div>",
+                 f"<form id=page><div class='sidebar layout'><article><p>{LONG}</article><p>{LONG}</div></form>"):
+        assert main_texts([page])[0].removeprefix("× ") == LONG, page
+    assert main_texts([f"<div id=comments><article class=comment-body><p>{LONG}</article></div><aside><article><p>{LONG}</article></aside>"]) == [""]
+
+
 def test_page_table(spark, sf001):
     got = {r.page_id: r for r in text_of_pages(spark, sf001).collect()}
     for page in read_table(spark, sf001, "pages").collect():
@@ -35,5 +44,5 @@ def test_odd_rows_and_long_pages(spark):
     assert sorted(r.text for r in extract_text(pages).collect()) == ["", LONG, LONG]
     assert extract_text(pages.limit(0)).collect() == []
     began = time.time()
-    main_texts(["<div class='a" * 20_000, '<a b="' * 20_000, "<" * 200_000, "<div>" * 50_000, "<script>" * 50_000])
+    main_texts(["<div class='a" * 20_000, '<a b="' * 20_000, "<" * 200_000, "<div>" * 50_000, "<script>" * 50_000, "<button>" * 50_000])
     assert time.time() - began < 60
