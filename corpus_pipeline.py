@@ -10,6 +10,7 @@ the last stage returns one row per piece of a packed sequence.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.llm.decontamination import contamination
 from shelfwise.llm.neardup import near_duplicates
@@ -30,21 +31,36 @@ def keep_varied_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return without_repetitive(docs)
 
 
-def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """Rows of `docs` whose doc_id is not in `unwanted`."""
-    return docs.join(unwanted, "doc_id", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame, work: Workspace) -> DataFrame:
+    """`docs` stored with a number for each row, in the order of doc_id, so that rows stay apart where ids repeat or are missing."""
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text").asc()]
+    return work.store(docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def _by_row(numbered: DataFrame) -> DataFrame:
+    """The texts under their row numbers."""
+    return numbered.select(F.col("_row").alias("doc_id"), "text")
+
+
+def _without(numbered: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Rows of `numbered` whose number is not a doc_id of `unwanted`, without the number."""
+    return numbered.join(unwanted.select(F.col("doc_id").alias("_row")), "_row", "left_anti").drop("_row")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    copies = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return _without(docs, Workspace(spark, "copies").store(copies, "doc-ids"))
+    work = Workspace(spark, "copies")
+    numbered = _numbered(docs, work)
+    copies = near_duplicates(_by_row(numbered)).where("NOT kept").select("doc_id")
+    return _without(numbered, work.store(copies, "rows"))
 
 
 def keep_unseen_by_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
-    leaks = contamination(docs, read_table(spark, sf_dir, "benchmark", ["item_id", "text"])).where("contaminated").select("doc_id")
-    return _without(docs, Workspace(spark, "leaks").store(leaks, "doc-ids"))
+    work = Workspace(spark, "leaks")
+    numbered = _numbered(docs, work)
+    leaks = contamination(_by_row(numbered), read_table(spark, sf_dir, "benchmark", ["item_id", "text"])).where("contaminated").select("doc_id")
+    return _without(numbered, work.store(leaks, "rows"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
