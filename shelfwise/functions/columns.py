@@ -90,9 +90,9 @@ def month_start(text: Column | str) -> Column:
 
 
 def filename_period(name: Column | str) -> tuple[Column, Column]:
-    """(start, end) dates of a name like 2026Jun1-2026Jun7CustomTransaction.csv, else nulls."""
+    """(start, end) dates of a name like 2026Jun1-2026Jun7CustomTransaction.csv, days unpadded, else nulls."""
     n = _col(name)
-    pattern = r"^(\d{4})([A-Z][a-z]{2})(\d{1,2})-(\d{4})([A-Z][a-z]{2})(\d{1,2})CustomTransaction\.csv$"
+    pattern = r"^(\d{4})([A-Z][a-z]{2})([1-9]\d?)-(\d{4})([A-Z][a-z]{2})([1-9]\d?)CustomTransaction\.csv$"
     months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
 
     def date_at(year_group: int) -> Column:

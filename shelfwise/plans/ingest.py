@@ -11,15 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions import blank_to_null, filename_period, month_start, parse_amount, parse_whole_number, purchase_day
+from shelfwise.functions import filename_period, month_start, purchase_day
 from shelfwise.operators import advertising as ad
 from shelfwise.operators.ledgers import fee_report_rows, storage_file_months
+from shelfwise.operators.transactions import SETTLEMENT_AMOUNTS, settlement_checks
 from shelfwise.session import work_path
 from shelfwise.sinks.versions import VersionedTable
 from shelfwise.sources import read_table
 
 TERM_COLUMNS = ["file_name"] + ad.SLICE_KEYS + ["last_day"] + ad.COUNTERS
-SETTLEMENT_AMOUNTS = ["product_sales", "selling_fees", "fba_fees", "other", "total"]
 SETTLEMENT_COLUMNS = ["batch", "date_time", "settlement_id", "type", "order_id", "sku", "quantity", *SETTLEMENT_AMOUNTS]
 # Rows per written Parquet file: keeps files near a few hundred MB however large a partition is.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -70,22 +70,6 @@ def ingest_term_snapshots(spark: SparkSession, root: str, target: str | None = N
     return written
 
 
-def settlement_checks(rows: DataFrame) -> DataFrame:
-    """Typed settlement lines with `reason` naming every non-blank field that does not parse."""
-    stamp = blank_to_null("date_time")
-    parsed = rows.where(F.col("type").isNotNull() & (F.col("type") != "type")).select(
-        "*",
-        F.try_to_timestamp(F.regexp_replace(F.trim(stamp), " UTC$", "+00:00"), F.lit("yyyy-MM-dd HH:mm:ssXXX")).alias("_ts"),
-        parse_whole_number("quantity").alias("_quantity"),
-        *[parse_amount(c).alias(f"_{c}") for c in SETTLEMENT_AMOUNTS],
-    )
-    checks = [(stamp.isNotNull() & F.col("_ts").isNull(), "date_time"),
-              (blank_to_null("quantity").isNotNull() & F.col("_quantity").isNull(), "quantity")]
-    checks += [(blank_to_null(c).isNotNull() & F.col(f"_{c}").isNull(), c) for c in SETTLEMENT_AMOUNTS]
-    reason = F.concat_ws(",", *[F.when(failed, F.lit(f"unparsable {name}")) for failed, name in checks])
-    return parsed.withColumn("reason", F.when(reason != "", reason))
-
-
 def ingest_settlement_rows(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Typed transaction lines: preambles and header repeats dropped, bad lines quarantined."""
     checked = settlement_checks(read_table(spark, root, "settlement_rows"))

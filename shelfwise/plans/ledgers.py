@@ -76,7 +76,6 @@ def storage_fee_trend(spark: SparkSession, root: str) -> DataFrame:
     """Fee and charged asins per month, each month taken from the greatest file holding it."""
     rows = read_table(spark, root, STORAGE, ["file_name", "asin", "month_of_charge", "estimated_monthly_storage_fee"])
     dated = rows.withColumn("month", lg.month_start("month_of_charge")).where(F.col("month").isNotNull())
-    dated = lg.accepted_storage_rows(dated)
     source = dated.groupBy("month").agg(F.max("file_name").alias("file_name"))
     chosen = dated.join(source, ["month", "file_name"], "left_semi")
     return chosen.groupBy("month").agg(
@@ -287,13 +286,15 @@ def asin_weekly_ad_share(spark: SparkSession, root: str) -> DataFrame:
 def storage_fee_per_unit(spark: SparkSession, root: str) -> DataFrame:
     """Per ASIN and charge month: storage fee, average units on hand and fee per unit, to flag slow movers.
 
-    A re-downloaded month is counted once, from the greatest file that holds it and no other month.
+    A re-downloaded month is counted once, from the greatest file that holds it and no other month,
+    or from the greatest one at all when every file with the month mixes months.
     """
     rows = read_table(spark, root, STORAGE, ["file_name", "asin", "month_of_charge", "average_quantity_on_hand",
                                               "estimated_monthly_storage_fee"])
     dated = rows.withColumn("month", lg.month_start("month_of_charge")).where(F.col("month").isNotNull() & F.col("asin").isNotNull())
-    dated = lg.accepted_storage_rows(dated)
-    source = dated.groupBy("month").agg(F.max("file_name").alias("file_name"))
+    files = dated.groupBy("file_name").agg(F.collect_set("month").alias("months"))
+    choice = F.max(F.struct(F.size("months") == 1, "file_name"))["file_name"]
+    source = files.withColumn("month", F.explode("months")).groupBy("month").agg(choice.alias("file_name"))
     chosen = dated.join(source, ["month", "file_name"], "left_semi")
     per = chosen.groupBy("asin", "month").agg(
         F.coalesce(F.sum("estimated_monthly_storage_fee"), F.lit(0)).cast("decimal(18,4)").alias("storage_fee"),

@@ -3,8 +3,11 @@ WITH dated AS (
   SELECT *, CASE WHEN regexp_full_match(month_of_charge, '\d{4}-\d{2}') THEN TRY_CAST(month_of_charge || '-01' AS DATE) END AS month
   FROM storage_fees
 ),
-single AS (SELECT file_name FROM dated WHERE month IS NOT NULL AND asin IS NOT NULL GROUP BY file_name HAVING count(DISTINCT month) = 1),
-src AS (SELECT month, max(file_name) AS file_name FROM dated JOIN single USING (file_name) WHERE month IS NOT NULL AND asin IS NOT NULL GROUP BY month),
+files AS (SELECT file_name, count(DISTINCT month) = 1 AS single FROM dated WHERE month IS NOT NULL AND asin IS NOT NULL GROUP BY file_name),
+src AS (
+  SELECT month, coalesce(max(file_name) FILTER (WHERE single), max(file_name)) AS file_name
+  FROM dated JOIN files USING (file_name) WHERE month IS NOT NULL AND asin IS NOT NULL GROUP BY month
+),
 per AS (
   SELECT d.asin, d.month, CAST(coalesce(sum(d.estimated_monthly_storage_fee), 0) AS DECIMAL(18,4)) AS storage_fee,
     sum(d.average_quantity_on_hand) AS units_on_hand

@@ -37,10 +37,11 @@ def test_unreadable_purchase_date_keeps_the_product(spark):
     assert sorted(tuple(r) for r in wide.collect()) == [("A", 2), ("B", 0)] and wide.columns == ["asin", "2026-06-01"]
 
 
-def test_storage_fee_per_unit_ignores_mixed_files(spark, tmp_path):
+def test_storage_fee_per_unit_prefers_files_of_one_month(spark, tmp_path):
     rows = [("1.txt", "A", "2026-04", 2.0, D("4")), ("1.txt", "B", "2026-04", 4.0, D("4")), ("2.txt", "A", "2026-04", 1.0, D("9")), ("2.txt", "A", "2026-05", 1.0, D("9"))]
     spark.createDataFrame(rows, STORAGE).write.parquet(str(tmp_path / "storage_fees.parquet"))
-    assert {r.asin: r.fee_per_unit for r in ledgers.storage_fee_per_unit(spark, str(tmp_path)).collect()} == {"A": 2.0, "B": 1.0}
+    got = {(r.asin, r.month.month): r.fee_per_unit for r in ledgers.storage_fee_per_unit(spark, str(tmp_path)).collect()}
+    assert got == {("A", 4): 2.0, ("B", 4): 1.0, ("A", 5): 9.0}
 
 
 def test_spend_without_sales_has_no_share(spark, tmp_path):

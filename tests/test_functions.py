@@ -28,6 +28,7 @@ def test_file_name_periods(spark):
     start, end = filename_period("v")
     assert one(spark, start, "2026Feb30-2026Mar1CustomTransaction.csv") is None
     assert one(spark, end, "2026Jun29-2026Jul12CustomTransaction.csv") == dt.date(2026, 7, 12)
+    assert one(spark, start, "2026Jun01-2026Jun7CustomTransaction.csv") is None
     assert one(spark, start, "2026jun1-2026Jun7CustomTransaction.csv") is None
     assert one(spark, start, "2026Jun1-2026Jun7CustomTransaction.csv.bak") is None
 
