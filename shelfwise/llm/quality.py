@@ -76,10 +76,14 @@ def held_out(doc_id) -> F.Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
+def learnable(labels: DataFrame) -> DataFrame:
+    """doc_id and quality of the labels outside the held-out fifth."""
+    return labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).where("quality IN (0, 1)").where(~held_out(F.col("doc_id")))
+
+
 def train(features: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> TreeEnsemble:
     """Trees fitted on at most `rows` labelled documents outside the held-out fifth, drawn by a hash of their ids."""
-    labelled = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).where("quality IN (0, 1)").where(~held_out(F.col("doc_id")))
-    sample = features.join(labelled, "doc_id").orderBy(F.xxhash64("doc_id"), "quality", *FEATURES).limit(rows).select(*FEATURES, "quality")
+    sample = features.join(learnable(labels), "doc_id").orderBy(F.xxhash64("doc_id"), "quality", *FEATURES).limit(rows).select(*FEATURES, "quality")
     table = sample.toArrow()
     matrix = np.stack([table.column(f).to_numpy() for f in FEATURES], axis=1)
     return fit(matrix, table.column("quality").to_numpy().astype(float))
@@ -106,8 +110,13 @@ def quality_scores(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
 
 
 def without_low_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
-    """The rows of `docs` that reach THRESHOLD, all columns unchanged."""
-    model = train(document_features(Workspace(docs.sparkSession, "quality"), docs), labels, training_rows)
+    """The rows of `docs` that reach THRESHOLD, all columns unchanged.
+
+    Statistics are worked out ahead only for the documents that the trees learn from.
+    """
+    drawn = docs.select(F.col("doc_id").cast("long"), "text").join(
+        learnable(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows).select("doc_id"), "doc_id", "left_semi")
+    model = train(document_features(Workspace(docs.sparkSession, "quality"), drawn), labels, training_rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
