@@ -3,8 +3,9 @@
 Rolling hashes of several run lengths find the runs that a text repeats. The
 characters of their words, and those of repeated lines, are set against all
 characters of the text; a text is dropped when one of the shares is too high.
-A closing line that repeats the opening one is common in short, sound texts, so
-less than about a third never counts as too much.
+The longer the runs, the less of a text they may fill, since long ones hardly
+repeat by chance. Repeats of fewer than 20 words in all never count: a closing line
+that repeats the opening one is common in short, sound texts.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from shelfwise.llm.words import text_chunks
 from shelfwise.sources.tables import read_table
 
 # Words in a run -> largest share of characters that repeated runs may hold.
-RUN_LIMITS = {5: 0.30, 8: 0.30, 12: 0.30}
+RUN_LIMITS = {5: 0.30, 8: 0.20, 12: 0.15}
+# Words that repeated runs must hold to count at all.
+MIN_REPEATED_WORDS = 20
 LINE_LIMIT = 0.30
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -43,8 +46,9 @@ def repetition_columns(texts: pa.Array, run_limits: dict[int, float] = RUN_LIMIT
         line_share = dup_chars / np.maximum(s.sum_by_row(lines.row, s.line_chars()), 1)
         excess, run_share = line_share > line_limit, np.zeros(s.rows)
         for length, limit in run_limits.items():
-            share = s.sum_by_row(s.words.row, s.word_lengths * s.repeated_runs(length)[1]) / chars
-            excess |= share > limit
+            repeated = s.repeated_runs(length)[1]
+            share = s.sum_by_row(s.words.row, s.word_lengths * repeated) / chars
+            excess |= (share > limit) & (s.sum_by_row(s.words.row, repeated) >= MIN_REPEATED_WORDS)
             run_share = np.maximum(run_share, share)
         parts.append({
             "n_words": s.n_words, "word_chars": s.word_chars, "n_symbols": s.bytes_in(SYMBOLS),

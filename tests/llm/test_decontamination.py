@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 
-from shelfwise.llm.decontamination import contamination
+from shelfwise.llm.decontamination import NEAR_NEEDED, NEAR_TERMS, PASSAGE_WORDS, STRETCH_WORDS, contamination
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -28,6 +29,23 @@ def expected(text, items):
     return len(own), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), bool(hit)
 
 
+def plain_near(texts, items):
+    """Items with most of a passage's rarest words close together, for each text."""
+    frequency = Counter(word for text in texts for word in words(text))
+    passages = []
+    for item_id, item in items:
+        own = words(item)
+        for at in range(0, len(own), PASSAGE_WORDS):
+            rarest = sorted((frequency[w], w) for w in set(own[at : at + PASSAGE_WORDS]) if frequency[w])
+            passages.append((item_id, {w for _, w in rarest[:NEAR_TERMS]}))
+    counts = []
+    for text in texts:
+        own = words(text)
+        stretches = [set(own[max(at, 0) : at + 2 * STRETCH_WORDS]) for at in range(-STRETCH_WORDS, len(own), STRETCH_WORDS)]
+        counts.append(len({item_id for item_id, rare in passages if any(len(rare & s) >= NEAR_NEEDED for s in stretches)}))
+    return counts
+
+
 def test_matches_plain_search(spark):
     rng = random.Random(11)
     vocabulary = ["the", "of", "É", "é", "A1"] + [f"w{i}" for i in range(40)]
@@ -44,8 +62,20 @@ def test_matches_plain_search(spark):
         texts.append(rng.choice([" ", "; "]).join(parts))
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, words string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    got = {r.doc_id: tuple(r)[1:] for r in contamination(docs, benchmark).collect()}
-    assert got == {i: expected(t, items) for i, t in enumerate(texts)}
+    rows = contamination(docs, benchmark).collect()
+    assert {r.doc_id: tuple(r)[1:6] for r in rows} == {i: expected(t, items) for i, t in enumerate(texts)}
+    near = plain_near(texts, items)
+    assert {r.doc_id: r.n_near for r in rows} == dict(enumerate(near)) and 0 in near and max(near) > 0
+
+
+def test_long_item_and_edited_passages(spark):
+    item = [f"w{i * 7919 % 6007}" for i in range(20_000)]
+    edited = item[300:340]
+    edited[9::20] = ["changed"] * 2
+    texts = [" ".join(item[15_000:15_025]), " ".join(edited), " ".join(item), " ".join(item[100:6000:97])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_hit, r.n_near) for r in contamination(docs, spark.createDataFrame([("b", " ".join(item))], "item_id string, text string")).collect()}
+    assert got == {0: (25, 1), 1: (0, 1), 2: (20_000, 1), 3: (0, 0)}
 
 
 def test_repeated_rows_and_empty_tables(spark):

@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from shelfwise.llm.repetition import LINE_LIMIT, RUN_LIMITS, repetition_rules, without_repetitive
+from shelfwise.llm.repetition import LINE_LIMIT, MIN_REPEATED_WORDS, RUN_LIMITS, repetition_rules, without_repetitive
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -31,7 +31,8 @@ def expected(text):
     failed = len(words) < 50 or 100 * repeat > 50 * len(words)
     chars = sum(map(len, words))
     excess = sum(map(len, dup)) / max(1, sum(map(len, lines))) > LINE_LIMIT
-    excess |= any(sum(len(words[i]) for i in covered(words, n, True)) / max(chars, 1) > limit for n, limit in RUN_LIMITS.items())
+    runs = {n: covered(words, n, True) for n in RUN_LIMITS}
+    excess |= any(len(runs[n]) >= MIN_REPEATED_WORDS and sum(len(words[i]) for i in runs[n]) / max(chars, 1) > limit for n, limit in RUN_LIMITS.items())
     return (len(words), chars, len(re.findall(r"[#*$%&|<>]", text)), len(dup), repeat, failed, not failed and not excess)
 
 
@@ -49,6 +50,14 @@ def test_matches_plain_python(spark):
     assert {r.doc_id for r in without_repetitive(docs).collect()} == {i for i, g in got.items() if g[6]}
 
 
+def test_block_pasted_twice_and_closing_line(spark):
+    block, rest = " ".join(f"b{i:03d}" for i in range(45)), [f"r{i:03d}" for i in range(110)]
+    pasted = f"{block} {' '.join(rest[:60])}\n{block} {' '.join(rest[60:])}"  # the two blocks hold 45% of the text
+    closing = f"{block[:59]}\n{' '.join(rest[:40])}\n{block[:59]}"
+    docs = spark.createDataFrame([(1, pasted), (2, closing), (3, " ".join(rest))], "doc_id long, text string")
+    assert {r.doc_id: (r.base_failed, r.kept) for r in repetition_rules(docs).collect()} == {1: (False, False), 2: (False, True), 3: (False, True)}
+
+
 def test_clashing_columns_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(None, "a b", 5), (1, "a b", 5), (1, "a b", None)], "doc_id long, text string, kept int")
     assert sorted(r.n_words for r in repetition_rules(docs).collect()) == [2, 2, 2]
