@@ -59,7 +59,7 @@ def keep_unseen_by_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Documents without a passage of a benchmark item."""
     work = Workspace(spark, "leaks")
     numbered = _numbered(docs, work)
-    leaks = contamination(_by_row(numbered), read_table(spark, sf_dir, "benchmark", ["item_id", "text"])).where("contaminated").select("doc_id")
+    leaks = contamination(_by_row(numbered), read_table(spark, sf_dir, "benchmark", ["item_id", "text"]), proximity=False).where("contaminated").select("doc_id")
     return _without(numbered, work.store(leaks, "rows"))
 
 
