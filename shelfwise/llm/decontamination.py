@@ -60,21 +60,33 @@ def _rarest_first(items: DataFrame, frequencies: DataFrame, window: int) -> Data
     ).withColumn("words", F.expr("transform(spelled, word -> word.term)")).drop("spelled")
 
 
-def near_items(found: DataFrame, items: DataFrame, frequencies: DataFrame) -> DataFrame:
+def near_items(work: Workspace, texts: DataFrame, found: DataFrame, items: DataFrame, frequencies: DataFrame) -> DataFrame:
     """Distinct (id, text_hash, item): documents that have most of the rarest words of an item's passage close together.
 
     An item is cut into passages of PASSAGE_WORDS. A document matches one when
     NEAR_NEEDED of its NEAR_TERMS rarest words (ties by word) occur among
     2 * STRETCH_WORDS words that begin at a multiple of STRETCH_WORDS, which holds
-    wherever they lie within STRETCH_WORDS of each other.
+    wherever they lie within STRETCH_WORDS of each other. So few may be missing that
+    two of the very rarest are always there: their postings give the places to look at.
     """
     passages = items.select("item", F.posexplode("words").alias("place", "term")).select("item", F.floor(F.col("place") / PASSAGE_WORDS).alias("passage"), "term").distinct()
     rarest = F.row_number().over(Window.partitionBy("item", "passage").orderBy("frequency", "term"))
-    marks = passages.join(frequencies, "term").withColumn("rank", rarest).where(F.col("rank") <= NEAR_TERMS)
-    stretch = F.floor(F.col("position") / STRETCH_WORDS)
-    placed = found.join(marks, "term").select("id", "text_hash", "item", "passage", "rank", F.explode(F.array(stretch, stretch - 1)).alias("stretch"))
+    marks = work.store(passages.join(frequencies, "term").withColumn("rank", rarest).where(F.col("rank") <= NEAR_TERMS), "marks")
+    stretch = F.floor(F.col("position") / STRETCH_WORDS).cast("int")
+    first = marks.where(F.col("rank") <= NEAR_TERMS - NEAR_NEEDED + 2)
+    placed = found.join(first, "term").select("id", "text_hash", "item", "passage", "rank", F.explode(F.array(stretch, stretch - 1)).alias("stretch"))
     together = placed.groupBy("id", "text_hash", "item", "passage", "stretch").agg(F.bit_or(F.expr("shiftleft(1, rank)")).alias("ranks"))
-    return together.where(F.bit_count("ranks") >= NEAR_NEEDED).select("id", "text_hash", "item").distinct()
+    places = work.store(together.where(F.bit_count("ranks") >= 2).drop("ranks"), "near-places")
+    rare = work.store(marks.groupBy("item", "passage").agg(F.collect_set("term").alias("rare")).where(F.size("rare") >= NEAR_NEEDED), "rare-words")
+    words = _words_of(texts, work.store(places.select("id", "text_hash").distinct(), "near-documents"))
+    looked_at = words.join(places.join(rare, ["item", "passage"]), ["id", "text_hash"])
+    held = F.expr(f"array_intersect(slice(text_words, greatest(stretch, 0) * {STRETCH_WORDS} + 1, if(stretch < 0, {STRETCH_WORDS}, {2 * STRETCH_WORDS})), rare)")
+    return looked_at.where(F.size(held) >= NEAR_NEEDED).select("id", "text_hash", "item").distinct()
+
+
+def _words_of(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The words of the texts (id, text_hash, text) that `keys` names."""
+    return texts.join(keys, ["id", "text_hash"], "left_semi").select("id", "text_hash", terms(F.col("text")).alias("text_words"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, proximity: bool = True) -> DataFrame:
@@ -110,9 +122,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     candidates = work.store(both.select("id", "text_hash", "item", "words", "length", "starts", "shift"), "candidates")
 
     named = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("id"), F.xxhash64("text").alias("text_hash"), "text")
-    keys = work.store(candidates.select("id", "text_hash").distinct(), "candidate-documents")
-    texts = named.join(keys, ["id", "text_hash"], "left_semi").select("id", "text_hash", terms(F.col("text")).alias("text_words"))
-    compared = texts.join(candidates, ["id", "text_hash"]).where("shift + starts[size(starts) - 1] >= 0").withColumn("matched", F.expr(
+    compared = _words_of(named, work.store(candidates.select("id", "text_hash").distinct(), "candidate-documents")).join(candidates, ["id", "text_hash"]).where("shift + starts[size(starts) - 1] >= 0").withColumn("matched", F.expr(
         "filter(starts, s -> shift + s >= 0 AND slice(text_words, shift + s + 1, length) = slice(words, s - starts[0] + 1, length))"))
     covered = F.expr("array_distinct(flatten(transform(matched, s -> sequence(shift + s, shift + s + length - 1))))")
     hits = work.store(compared.where(F.size("matched") > 0).select("id", "text_hash", "item", F.explode(covered).alias("position")).distinct(), "hits")
@@ -125,7 +135,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     judged = lengths.join(per_text, ["id", "text_hash"], "left")
     near = F.lit(None).cast("long")
     if proximity:
-        close = near_items(found, items, frequencies).join(names, "item").groupBy("id", "text_hash").agg(F.count_distinct("item_id").alias("near"))
+        close = near_items(work, named, found, items, frequencies).join(names, "item").groupBy("id", "text_hash").agg(F.count_distinct("item_id").alias("near"))
         judged, near = judged.join(close, ["id", "text_hash"], "left"), F.coalesce("near", F.lit(0))
     return judged.select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),

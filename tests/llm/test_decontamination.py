@@ -70,9 +70,9 @@ def test_matches_plain_search(spark):
 
 def test_long_item_and_edited_passages(spark):
     item = [f"w{i * 7919 % 6007}" for i in range(20_000)]
-    edited = item[300:340]
-    edited[9::20] = ["changed"] * 2
-    texts = [" ".join(item[15_000:15_025]), " ".join(edited), " ".join(item), " ".join(item[100:6000:97])]
+    edited = [*item[301:310], "changed", *item[311:320]]  # no ten words in a row are left
+    common = [item[300], item[310]] * 5
+    texts = [" ".join(item[15_000:15_025]), " ".join(edited), " ".join(item), " ".join(item[100:6000:97] + common)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: (r.n_hit, r.n_near) for r in contamination(docs, spark.createDataFrame([("b", " ".join(item))], "item_id string, text string")).collect()}
     assert got == {0: (25, 1), 1: (0, 1), 2: (20_000, 1), 3: (0, 0)}
