@@ -20,6 +20,8 @@ JOB_MODULES = [
     "shelfwise.plans.inventory",
     "shelfwise.plans.ingest",
     "shelfwise.plans.transactions",
+    "shelfwise.plans.downloads",
+    "shelfwise.plans.publish",
     "shelfwise.streaming.daily_units",
     "shelfwise.streaming.rules",
     "shelfwise.streaming.term_deltas",

@@ -10,6 +10,7 @@ from shelfwise.functions.columns import (
     null_safe_sum,
     parse_amount,
     parse_whole_number,
+    plain_text,
     purchase_day,
     ratio_2dp,
     referral_rate,
@@ -30,6 +31,7 @@ __all__ = [
     "null_safe_sum",
     "parse_amount",
     "parse_whole_number",
+    "plain_text",
     "purchase_day",
     "ratio_2dp",
     "referral_rate",

@@ -65,6 +65,11 @@ def strip_text(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _EDGE_SPACE, "")
 
 
+def plain_text(c: Column | str) -> Column:
+    """Lower case, no white space at either end and one space for each run of it inside, Unicode spaces included."""
+    return F.regexp_replace(strip_text(F.lower(_col(c))), r"[\s\x{0B}\x{85}\p{Z}]+", " ")
+
+
 def blank_to_null(c: Column | str) -> Column:
     """Null for null, empty or all-space text."""
     x = _col(c)

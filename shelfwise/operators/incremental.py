@@ -60,9 +60,9 @@ class _Ledger:
     def totals(self) -> DataFrame:
         return self.store.read("totals")
 
-    def _commit(self, batch_totals: DataFrame, file_names: list[str], mark: dt.date) -> None:
+    def _commit(self, batch_totals: DataFrame, file_names: list[str], mark: dt.date, run_day: dt.date | None) -> None:
         new = accumulate(self.totals(), batch_totals, self.keys, self.measures)
-        meta = {"feed": self.feed, "loaded_through": mark, "files": self.files() + file_names}
+        meta = {"feed": self.feed, "loaded_through": mark, "files": self.files() + file_names, "run_day": run_day}
         self.store.commit({"totals": new}, meta)
         self._meta = json.loads(json.dumps(meta, default=str))
 
@@ -89,11 +89,11 @@ class _Ledger:
             mark = self._mark_after(nxt)
         return admitted
 
-    def fold(self, rows: DataFrame, admitted: list) -> None:
-        """Adds the admitted files' rows to the totals as one version, with the last file's mark."""
+    def fold(self, rows: DataFrame, admitted: list, run_day: dt.date | None = None) -> None:
+        """Adds the admitted files' rows to the totals as one version, with the last file's mark and the day of the run."""
         if admitted:
             names = [self._name(a) for a in admitted]
-            self._commit(self._totals(rows.where(F.col(self.file_column).isin(names))), names, self._mark_after(admitted[-1]))
+            self._commit(self._totals(rows.where(F.col(self.file_column).isin(names))), names, self._mark_after(admitted[-1]), run_day)
 
     def step(self, rows: DataFrame, metadata: list, as_of: dt.date):
         """Admits and folds at most one file; returns it, or None."""
@@ -101,6 +101,14 @@ class _Ledger:
         self.fold(rows, admitted)
         return admitted[0] if admitted else None
 
+    def daily_step(self, rows: DataFrame, metadata: list, day: dt.date) -> str | None:
+        """The name of the file loaded by the run of `day`; a repeated run finds it stored and loads nothing more."""
+        if self._meta is not None and _date(self._meta.get("run_day")) == day:
+            return self.files()[-1]
+        admitted = self.plan(metadata, day, limit=1)
+        self.fold(rows, admitted, day)
+        return self._name(admitted[0]) if admitted else None
+
 
 class TransactionLedger(_Ledger):
     """Running sales, revenue, units sold and returned per sku."""
@@ -161,6 +169,13 @@ class FeeLedger:
     def fees(self) -> DataFrame | None:
         return self.store.read("fees")
 
+    def daily_step(self, report: DataFrame, files: list[str], day: dt.date) -> str | None:
+        """The name of the file that the run of `day` refreshed the fees from, also when the run is repeated."""
+        meta = self.store.meta()
+        if meta is not None and _date(meta["loaded_through"]) == day:
+            return meta["files"][-1]
+        return self.step(report, files, day, None)
+
     def step(self, report: DataFrame, files: list[str], as_of: dt.date, mark: dt.date | None):
         current = self.mark() if self.store.latest() is not None else mark
         admitted = gates.fee_gate(files, current, as_of)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions import plain_text, ratio_2dp
 from shelfwise.operators import advertising as ad
 from shelfwise.session import checkpoint_root
 from shelfwise.sources import read_table
@@ -197,3 +198,30 @@ def heavy_hitter_terms(spark: SparkSession, root: str, share: float = 0.01) -> D
 def ad_group_weekly_summary(spark: SparkSession, root: str) -> DataFrame:
     """Weekly totals per campaign and ad group, the level at which reps set negative keywords."""
     return ad.summarize(weekly_table(spark, root), ["campaign", "ad_group"])
+
+
+def negative_phrase_candidates(spark: SparkSession, root: str, min_cost: str = "5.00") -> DataFrame:
+    """Phrases of one to three words that recur in an ad group's weekly terms, cost at least min_cost and sold nothing.
+
+    A row counts once for each different phrase in its term, however often it is there.
+    """
+    rows = weekly_table(spark, root).withColumn("term", plain_text("search_term")).withColumn("words", F.filter(F.split("term", " "), lambda w: w != ""))
+    phrases = F.expr("""array_distinct(flatten(transform(sequence(1, 3), n -> if(size(words) < n, array(),
+        transform(sequence(1, size(words) - n + 1), i -> array_join(slice(words, i, n), ' '))))))""")
+    # Rows with the same plain term hold the same phrases: added up first, each term is expanded once.
+    terms = rows.groupBy("campaign", "ad_group", "term", "words").agg(
+        F.sum("clicks").alias("clicks"), F.sum("ads_cost").alias("ads_cost"), F.sum(F.col("same_sales") + F.col("other_sales")).alias("sales"))
+    found = terms.withColumn("phrase", F.explode(phrases)).groupBy("campaign", "ad_group", "phrase").agg(
+        F.count("*").alias("terms"), F.sum("clicks").cast("bigint").alias("clicks"), F.sum("ads_cost").cast("decimal(18,2)").alias("ads_cost"), F.sum("sales").alias("sales"))
+    return found.where((F.col("terms") >= 2) & (F.col("ads_cost") >= F.lit(min_cost).cast("decimal(18,2)")) & (F.col("sales") <= 0)).drop("sales")
+
+
+def new_keyword_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Search terms that sold this week though no exact keyword in any file targets them, case and spacing aside."""
+    sold = weekly_table(spark, root).groupBy(plain_text("search_term").alias("term")).agg(
+        F.count_distinct("campaign").alias("campaigns"), F.sum("clicks").cast("bigint").alias("clicks"), F.sum("ads_cost").cast("decimal(18,2)").alias("ads_cost"),
+        F.sum(F.col("same_transactions") + F.col("other_transactions")).cast("bigint").alias("transactions"),
+        F.sum(F.col("same_sales") + F.col("other_sales")).cast("decimal(18,2)").alias("sales")).where("transactions > 0")
+    exact = read_table(spark, root, SNAPSHOTS, ["match_type", "keyword"]).where("match_type = 'EXACT'").select("keyword").distinct()
+    targeted = exact.select(plain_text("keyword").alias("term")).distinct()
+    return sold.join(targeted, "term", "left_anti").withColumn("acos", ratio_2dp("ads_cost", "sales"))

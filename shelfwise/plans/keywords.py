@@ -60,12 +60,15 @@ def negative_keyword_notes(spark: SparkSession, root: str) -> DataFrame:
     return kw.notes(weekly, rules)
 
 
+def noted_weekly_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Each rep's whole weekly rows with their note."""
+    weekly, rules = _weekly_and_rules(spark, root)
+    return weekly.join(kw.notes(weekly, rules).select(*kw.WEEKLY_KEYS, "note"), kw.WEEKLY_KEYS).select(*weekly.columns, "note")
+
+
 def noted_term_spend(spark: SparkSession, root: str) -> DataFrame:
     """Per rep and note, the weekly terms, spend and sales: what each kind of rule is holding back."""
-    weekly, rules = _weekly_and_rules(spark, root)
-    noted = kw.notes(weekly, rules)
-    joined = weekly.join(noted.select(*kw.WEEKLY_KEYS, "note"), kw.WEEKLY_KEYS)
-    return joined.groupBy("recipient", "note").agg(
+    return noted_weekly_rows(spark, root).groupBy("recipient", "note").agg(
         F.count(F.lit(1)).cast("bigint").alias("terms"),
         F.sum("ads_cost").cast("decimal(18,2)").alias("ads_cost"),
         F.sum(F.col("same_sales") + F.col("other_sales")).cast("decimal(18,2)").alias("sales"),

@@ -19,6 +19,7 @@ from shelfwise.operators import ledgers as lg
 from shelfwise.operators.incremental import FeeLedger, StorageLedger, TransactionLedger, catch_up
 from shelfwise.operators import orders as od
 from shelfwise.session import work_path
+from shelfwise.sinks import VersionedTable
 from shelfwise.sources import read_table
 
 # Defaults of a scheduled run: the day after the report window, and the
@@ -230,6 +231,48 @@ def ledger_refresh_run(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_
     return spark.createDataFrame(rows, "feed string, admitted_file string, loaded_through date")
 
 
+def _stored_runs(log: VersionedTable) -> list[tuple]:
+    """(day, feed, file, mark) of all finished runs."""
+    runs = [row for version in log.versions() for row in log.meta(version)["feeds"]]
+    return [(dt.date.fromisoformat(day), feed, file, dt.date.fromisoformat(mark) if mark else None) for day, feed, file, mark in runs]
+
+
+def scheduled_ledger_runs(spark: SparkSession, root: str, first_day: dt.date = DEFAULT_AS_OF, storage_mark: dt.date = DEFAULT_STORAGE_MARK,
+                          transaction_mark: dt.date = DEFAULT_TRANSACTION_MARK, ledger_path: str | None = None) -> DataFrame:
+    """The log of daily refreshes that work off the backlog of files, one file a feed and day, until a run finds nothing to load.
+
+    Every run opens the ledgers afresh and goes on from what they stored. A ledger,
+    its mark and the day of the run are one version, so a run that broke off is
+    repeated without loading a file twice, and finished runs stay in the log. Called
+    again with the same `ledger_path`, it continues once there is something to load.
+    At the end the ledgers' catalog views are written as a version of `views`.
+    """
+    path = ledger_path or work_path(spark, "ledgers")
+    log = VersionedTable(spark, f"{path}/runs")
+    LedgerSet(spark, path).seed(storage_mark, transaction_mark)
+    fees, storage, settlements = lg.fee_report_rows(read_table(spark, root, FEES)), read_table(spark, root, STORAGE), read_table(spark, root, SETTLEMENTS)
+    fee_files, months, batches = gates.fee_files(fees), gates.storage_files(storage), gates.transaction_batches(settlements)
+    done = _stored_runs(log)
+    day = done[-1][0] + dt.timedelta(days=1) if done else first_day
+    idle = bool(done) and not any(file for _, feed, file, _ in done[-3:] if feed != "fee")
+    while True:
+        ledgers = LedgerSet(spark, path)
+        if idle and not ledgers.storage.plan(months, day, limit=1) and not ledgers.transactions.plan(batches, day, limit=1):
+            break
+        loaded = {"fee": ledgers.fees.daily_step(fees, fee_files, day), "storage": ledgers.storage.daily_step(storage, months, day),
+                  "transaction": ledgers.transactions.daily_step(settlements, batches, day)}
+        marks = {"fee": ledgers.fees.mark(), "storage": ledgers.storage.mark(), "transaction": ledgers.transactions.mark()}
+        log.commit({}, {"feeds": [(day, feed, file, marks[feed]) for feed, file in loaded.items()]})
+        idle = loaded["storage"] is None and loaded["transaction"] is None
+        day += dt.timedelta(days=1)
+    ledgers, catalog = LedgerSet(spark, path), _catalog(spark, root)
+    views = {"transactions": lg.transaction_view(catalog, ledgers.transactions.totals()), "storage": lg.storage_view(catalog, ledgers.storage.totals())}
+    if ledgers.fees.fees() is not None:
+        views["fees"] = lg.fee_view(catalog, ledgers.fees.fees())
+    VersionedTable(spark, f"{path}/views").commit(views, {"run_day": day - dt.timedelta(days=1)})
+    return spark.createDataFrame(_stored_runs(log), "run_day date, feed string, admitted_file string, loaded_through date")
+
+
 def product_profit_summary(spark: SparkSession, root: str) -> DataFrame:
     """Revenue after storage and ad spend per catalog row, from the caught-up ledgers."""
     ledgers = caught_up_ledgers(spark, root)

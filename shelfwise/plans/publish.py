@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import advertising as ad
 from shelfwise.operators import orders as od
-from shelfwise.plans.advertising import ASSIGNMENTS, SNAPSHOTS
+from shelfwise.plans.advertising import ASSIGNMENTS, SNAPSHOTS, rep_daily_extract
+from shelfwise.plans.keywords import noted_weekly_rows
 from shelfwise.plans.orders import ORDER_COLUMNS, ORDERS, PROMOTIONS
-from shelfwise.sinks import VersionedTable, export_csv, publish_by_recipient, update_column
+from shelfwise.session import checkpoint_root, work_path
+from shelfwise.sinks import VersionedTable, export_csv, publish_by_recipient, publish_sheets, update_column
 from shelfwise.sources import read_table
 
 
@@ -36,6 +38,30 @@ def publish_rep_extracts(spark: SparkSession, root: str, target: str, n: int = 7
     publish_by_recipient(ad.rows_for_recipients(weekly, assignments), f"{target}/weekly")
 
 
+def publish_rep_workbooks(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publishes each rep's 'Daily' and 'Weekly' sheet, weekly rows with their notes; returns what each rep got.
+
+    A sheet without rows is not written, so the one that an earlier run published
+    stays, and so does one that fails to be written, which stops no other.
+    """
+    checkpoint_root(spark)
+    target = target or work_path(spark, "workbooks")
+    reps = read_table(spark, root, ASSIGNMENTS, ["recipient"]).where(F.col("recipient").isNotNull()).distinct()
+    report = None
+    for sheet, rows in {"Daily": rep_daily_extract(spark, root), "Weekly": noted_weekly_rows(spark, root)}.items():
+        rows = rows.checkpoint()
+        outcome = publish_sheets(rows, f"{target}/{sheet}")
+        written = spark.createDataFrame([(name,) for name, error in outcome.items() if error is None], "recipient string")
+        noted = F.count_if(F.col("note") != "") if sheet == "Weekly" else F.lit(None).cast("bigint")
+        totals = rows.join(written, "recipient", "left_semi").groupBy("recipient").agg(
+            F.count("*").alias("rows"), F.sum("ads_cost").alias("ads_cost"), noted.alias("noted"))
+        got = reps.join(totals, "recipient", "left").select(
+            "recipient", F.lit(sheet).alias("sheet"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce("ads_cost", F.lit(0)).cast("decimal(18,2)").alias("ads_cost"), (F.coalesce("noted", F.lit(0)) if sheet == "Weekly" else F.col("noted")).cast("bigint").alias("noted"))
+        report = got if report is None else report.unionAll(got)
+    return report
+
+
 def export_sales_matrix(spark: SparkSession, root: str, path: str) -> None:
     """The ASIN-by-day units grid as a headered CSV, asin first, whole numbers."""
     daily = od.daily_units(read_table(spark, root, ORDERS, ORDER_COLUMNS))

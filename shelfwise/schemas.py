@@ -84,3 +84,16 @@ STORAGE_MARKER = "estimated-monthly-storage-fee"
 
 LATIN_1 = "ISO-8859-1"
 UTF_8 = "UTF-8"
+
+# Columns that a search-term file may carry besides; they only tell whole repeated lines apart.
+SEARCH_TERM_EXTRAS = {"Currency": ("currency", "string"), "Portfolio name": ("portfolio", "string")}
+
+# Report kinds: table, the column that only this kind's header has, needed and optional columns, field separator, file-name column.
+REPORT_KINDS = [
+    ("term_snapshots", "Customer Search Term", SEARCH_TERM_HEADERS, SEARCH_TERM_EXTRAS, "\t", "file_name"),
+    ("order_report", "amazon-order-id", ORDER_HEADERS, {}, "\t", "file_name"),
+    ("fee_previews", FEE_MARKER, FEE_HEADERS, {}, "\t", "file_name"),
+    ("storage_fees", STORAGE_MARKER, STORAGE_HEADERS, {}, "\t", "file_name"),
+    ("settlement_rows", "date/time", SETTLEMENT_HEADERS, {}, ",", "batch"),
+    ("sku_ad_spend", "SKU", SKU_SPEND_HEADERS, {}, "\t", "file_name"),
+]

@@ -13,6 +13,8 @@ from shelfwise.operators import inventory as inv
 from shelfwise.operators import keywords as kw
 from shelfwise.operators import ledgers as lg
 from shelfwise.operators import orders as od
+from shelfwise.plans import advertising
+from tests_support import SNAPSHOT_SCHEMA
 
 SEP = dt.date(2017, 9, 1)
 
@@ -267,3 +269,16 @@ def test_batch_periods_parse_file_names(spark):
         "2017Dec30-2018Jan2CustomTransaction.csv": (dt.date(2017, 12, 30), dt.date(2018, 1, 2), 4),
         "other.csv": (None, None, None),
     }
+
+
+def test_phrases_and_keywords_from_weekly_terms(spark, tmp_path):
+    day, schema = dt.date(2026, 6, 1), SNAPSHOT_SCHEMA
+    row = lambda term, cost, sold, keyword="*", match="BROAD", group="G": (
+        "search-term-report-2026-06-01-1.txt", "C", group, keyword, match, term, day, day, 10, 2, D(cost), sold, D(sold * 10), 0, D(0), "USD", None)
+    rows = [row("Red  mug red", "3", 0), row("red mug", "3", 0), row("big red\tmug", "1", 0), row("blue mug", "9", 1), row("Blue Mug ", "1", 1, group="H"),
+            row("tea pot", "2", 1), row("x", "1", 0, " TEA  pot", "EXACT")]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/term_snapshots.parquet")
+    phrases = {r.phrase: (r.terms, r.clicks, r.ads_cost) for r in advertising.negative_phrase_candidates(spark, str(tmp_path)).collect()}
+    assert phrases == {"red": (3, 6, D("7.00")), "red mug": (3, 6, D("7.00"))}
+    keywords = [tuple(r) for r in advertising.new_keyword_candidates(spark, str(tmp_path)).collect()]
+    assert keywords == [("blue mug", 1, 4, D("10.00"), 2, D("20.00"), 0.5)]
