@@ -21,8 +21,9 @@ RECORD_OVERHEAD = 16
 RANGES_PER_SHARD = 8
 RANGE_RECORDS = 1_000_000
 SAMPLES_PER_RANGE = 64
-# Equal texts stay in one shard unless they take more than this share of it.
-GROUP_SHARE = 0.05
+# What the driver holds at most: one row per range, and this many sampled records.
+MOST_RANGES = 20_000
+MOST_SAMPLES = 200_000
 _LOWEST = -(1 << 63)
 
 Splitters = list[tuple[int, int]]
@@ -30,7 +31,7 @@ Splitters = list[tuple[int, int]]
 
 def draw_splitters(records: DataFrame, ranges: int, total: int) -> Splitters:
     """Quantile boundaries (key, tie) that cut `records` of `total` bytes into about `ranges` parts of equal bytes."""
-    chance = F.col("size") * F.lit(ranges * SAMPLES_PER_RANGE / max(total, 1))
+    chance = F.col("size") * F.lit(min(ranges * SAMPLES_PER_RANGE, MOST_SAMPLES) / max(total, 1))
     uniform = F.pmod(F.xxhash64("tie", F.lit("sample")), F.lit(1 << 40)) / F.lit(float(1 << 40))
     sample = sorted((r.key, r.tie) for r in records.where(uniform < chance).select("key", "tie").collect())
     picked = sorted({sample[i * len(sample) // ranges] for i in range(1, ranges)}) if sample else []
@@ -69,23 +70,25 @@ def _ranged(records: DataFrame, ranges: int, total: int) -> tuple[DataFrame, lis
         splitters = more
 
 
-def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = SHARDS, row_column: str | None = None) -> DataFrame:
     """One row per row of `docs` (doc_id, text): row, doc_id, size, text_crc32, shard, slot.
 
     `size` is the text in UTF-8 bytes plus RECORD_OVERHEAD (null counts as empty).
-    Shards differ by little more than a large record or 2 * GROUP_SHARE. `slot`
-    counts each shard's records from 0 without gaps. `row` is taken from `docs`
-    if it is there, else made. Repeated rows and rows without a doc_id are dealt
+    Records stand in one order, equal texts next to each other, and a shard ends
+    where its share of all bytes does: shards differ by no more than a record at
+    either end, and equal texts are parted only there. `slot` counts each shard's
+    records from 0 without gaps. `row` numbers the rows; the numbers are those of
+    `row_column`, if given. Repeated rows and rows without a doc_id are dealt
     like any other; other columns are ignored.
     """
     work = Workspace(docs.sparkSession, "shards")
-    row = F.col("row") if "row" in docs.columns else F.monotonically_increasing_id()
+    row = F.col(row_column) if row_column else F.monotonically_increasing_id()
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     records = work.store(docs.select(
         row.alias("row"), F.col("doc_id").cast("long"), (F.octet_length(text) + RECORD_OVERHEAD).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("key")).withColumn("tie", F.xxhash64("row")), "records")
     total, count = records.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
-    ranged, loads = _ranged(records, max(shards * RANGES_PER_SHARD, count // RANGE_RECORDS), total)
+    ranged, loads = _ranged(records, min(MOST_RANGES, max(shards * RANGES_PER_SHARD, count // RANGE_RECORDS)), total)
     starts, at = [], 0
     for r in loads:
         starts.append((r.range, at))
@@ -93,11 +96,8 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     before = docs.sparkSession.createDataFrame(starts, "range int, before long")
 
     order = Window.partitionBy("range").orderBy("key", "tie", "row")
-    group = Window.partitionBy("range", "key")
-    placed = (ranged.withColumn("start", F.sum("size").over(order) - F.col("size")).withColumn("group_size", F.sum("size").over(group))
-              .withColumn("group_start", F.min("start").over(group)).join(before, "range"))
-    together = F.col("group_size") <= GROUP_SHARE * total / shards
-    middle = F.col("before") + F.when(together, F.col("group_start") + F.col("group_size") / 2).otherwise(F.col("start") + F.col("size") / 2)
+    placed = ranged.withColumn("start", F.sum("size").over(order) - F.col("size")).join(before, "range")
+    middle = F.col("before") + F.col("start") + F.col("size") / 2
     shard = F.least(F.lit(shards - 1), F.floor(middle * shards / max(total, 1))).cast("int")
     inside = Window.partitionBy("range", "shard").orderBy("key", "tie", "row")
     assigned = work.store(placed.withColumn("shard", shard).withColumn("place", F.row_number().over(inside) - 1)
@@ -108,10 +108,16 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS) -> None:
-    """Writes `docs` with all columns to `path`/shard=<n>/, each shard's rows in slot order over one or more files."""
-    numbered = Workspace(docs.sparkSession, "numbered").store(docs.withColumn("row", F.monotonically_increasing_id()), "documents")
-    placed = numbered.join(assign_shards(numbered, shards).select("row", "shard", "slot"), "row").drop("row")
-    placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Writes `docs` with all columns to `path`/shard=<n>/, each shard's rows in slot order over one or more files.
+
+    Where `docs` has a column `shard` itself, the folders are named shard_number=<n>.
+    """
+    whole = docs.select(F.struct("*").alias("document"), F.col("doc_id"), F.col("text"), F.monotonically_increasing_id().alias("number"))
+    numbered = Workspace(docs.sparkSession, "numbered").store(whole, "documents")
+    places = assign_shards(numbered, shards, "number").select(F.col("row").alias("number"), F.col("shard").alias("_shard"), F.col("slot").alias("_slot"))
+    folder = "shard_number" if "shard" in map(str.lower, docs.columns) else "shard"
+    sorted_rows = numbered.join(places, "number").repartitionByRange("_shard", "_slot").sortWithinPartitions("_shard", "_slot")
+    sorted_rows.select("document.*", F.col("_shard").alias(folder)).write.partitionBy(folder).parquet(path)
 
 
 def shards_of_documents(spark: SparkSession, root: str) -> DataFrame:

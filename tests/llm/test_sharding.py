@@ -27,7 +27,7 @@ def test_documents(spark, sf001):
     check(shards_of_documents(spark, sf001).collect(), docs, 40, max(len((d.text or "").encode()) for d in docs))
 
 
-def test_a_text_with_a_third_of_all_rows_is_spread_and_small_groups_stay(spark):
+def test_equal_texts_are_parted_only_where_a_shard_ends(spark):
     rng = random.Random(4)
     rows = [(i, "hot text " * 3) for i in range(2000)] + [(2000 + i, f"text {i // 3} " * rng.randint(1, 1) * 8) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
@@ -36,8 +36,8 @@ def test_a_text_with_a_third_of_all_rows_is_spread_and_small_groups_stay(spark):
     homes = defaultdict(set)
     for r in got:
         homes[r.text_crc32].add(r.shard)
-    hot = homes.pop(zlib.crc32(rows[0][1].encode()))
-    assert len(hot) > 1 and all(len(h) == 1 for h in homes.values())
+    assert len(homes[zlib.crc32(rows[0][1].encode())]) > 1  # a third of all rows
+    assert sum(len(h) - 1 for h in homes.values()) <= 4  # no more partings than borders between five shards
 
 
 def test_odd_rows_and_files(spark, tmp_path):
@@ -46,3 +46,11 @@ def test_odd_rows_and_files(spark, tmp_path):
     write_shards(docs, str(tmp_path / "out"), 2)
     assert spark.read.parquet(str(tmp_path / "out")).select("doc_id", "text", "slot_name").exceptAll(docs).count() == 0
     assert assign_shards(docs.limit(0), 2).collect() == []
+
+
+def test_columns_named_like_the_result(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"text {i}", 7, i % 3, i) for i in range(20)], "doc_id long, text string, row int, shard int, slot int")
+    check(assign_shards(docs, 3).collect(), docs.collect(), 3, 30)
+    write_shards(docs, str(tmp_path / "out"), 3)
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert written.drop("shard_number").exceptAll(docs).count() == 0 and written.count() == 20 and {r.shard_number for r in written.collect()} == {0, 1, 2}
