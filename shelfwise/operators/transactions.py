@@ -69,8 +69,13 @@ def judged_lines(spark: SparkSession, rows: DataFrame, batches: list[Transaction
     return lines.withColumn("reason", reason).withColumn("counted", F.col("reason").isNull() & (F.col("batch") == F.col("source")))
 
 
-def counted_lines(judged: DataFrame) -> DataFrame:
-    """The lines that count, as typed TRANSACTION_COLUMNS."""
-    return judged.where("counted").select(
+def typed_lines(checked: DataFrame) -> DataFrame:
+    """Checked lines with a `day` as typed TRANSACTION_COLUMNS."""
+    return checked.select(
         "batch", "day", F.col("_ts").alias("date_time"), "type", "order_id", "sku", "fulfillment", F.col("_quantity").alias("quantity"),
         *[F.col(f"_{c}").alias(c) for c in SETTLEMENT_AMOUNTS])
+
+
+def counted_lines(judged: DataFrame) -> DataFrame:
+    """The lines that count, as typed TRANSACTION_COLUMNS."""
+    return typed_lines(judged.where("counted"))

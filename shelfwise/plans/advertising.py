@@ -225,3 +225,27 @@ def new_keyword_candidates(spark: SparkSession, root: str) -> DataFrame:
     exact = read_table(spark, root, SNAPSHOTS, ["match_type", "keyword"]).where("match_type = 'EXACT'").select("keyword").distinct()
     targeted = exact.select(plain_text("keyword").alias("term")).distinct()
     return sold.join(targeted, "term", "left_anti").withColumn("acos", ratio_2dp("ads_cost", "sales"))
+
+
+def keyword_bid_plan(spark: SparkSession, root: str, target_acos: float = 0.30, min_clicks: int = 20) -> DataFrame:
+    """The bid per keyword at which clicks cost `target_acos` of the sales they bring.
+
+    Where a keyword has fewer than min_clicks, its ad group, campaign or the whole
+    account speaks for it, whichever comes first with enough. Counters of the history
+    are added up per keyword once; the wider levels add up those sums.
+    """
+    checkpoint_root(spark)
+    keys = ["campaign", "ad_group", "keyword", "match_type"]
+    history = ad.snapshot_deltas(spark, _snapshots(spark, root)).withColumn("sales", F.col("same_sales") + F.col("other_sales"))
+    measures = {"clicks": "bigint", "ads_cost": "decimal(18,2)", "sales": "decimal(18,2)"}
+    sums = lambda rows, by: rows.groupBy(*by).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c) for c, t in measures.items()])
+    keywords = sums(history, keys).checkpoint()
+    wider = lambda by, name: sums(keywords, by).select(*by, F.struct(F.lit(name).alias("level"), "clicks", "sales").alias(name))
+    account = keywords.agg(F.coalesce(F.sum("clicks"), F.lit(0)), F.coalesce(F.sum("sales"), F.lit(0))).first()
+    joined = keywords.join(wider(keys[:2], "ad_group_sums"), keys[:2]).join(wider(keys[:1], "campaign_sums"), keys[:1])
+    levels = [("keyword", F.col("clicks"), F.col("sales")), ("ad_group", F.col("ad_group_sums.clicks"), F.col("ad_group_sums.sales")),
+              ("campaign", F.col("campaign_sums.clicks"), F.col("campaign_sums.sales"))]
+    of = lambda name, clicks, sales: F.struct(F.lit(name).alias("level"), clicks.cast("bigint").alias("clicks"), sales.cast("double").alias("sales"))
+    chosen = F.coalesce(*[F.when(clicks >= min_clicks, of(name, clicks, sales)) for name, clicks, sales in levels], of("account", F.lit(account[0]), F.lit(account[1])))
+    bid = F.when(F.col("chosen.clicks") > 0, F.lit(target_acos) * F.greatest("chosen.sales", F.lit(0.0)) / F.col("chosen.clicks"))
+    return joined.withColumn("chosen", chosen).select(*keys, "clicks", "ads_cost", "sales", "chosen.level", bid.alias("bid"))

@@ -18,6 +18,7 @@ from shelfwise.operators import gates
 from shelfwise.operators import ledgers as lg
 from shelfwise.operators.incremental import FeeLedger, StorageLedger, TransactionLedger, catch_up
 from shelfwise.operators import orders as od
+from shelfwise.operators.tables import union_batches
 from shelfwise.session import work_path
 from shelfwise.sinks import VersionedTable
 from shelfwise.sources import read_table
@@ -347,3 +348,24 @@ def storage_fee_per_unit(spark: SparkSession, root: str) -> DataFrame:
         "fee_per_unit",
         F.when(F.col("units_on_hand") > 0, F.col("storage_fee").cast("double") / F.col("units_on_hand")),
     )
+
+
+def missing_downloads(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per kind of report, the unbroken runs of days that no file covers, from its first covered day to the day before as_of.
+
+    Storage files cover whole months and are due up to the last full month. The
+    runs are the gaps between the periods in order: one row per different period.
+    """
+    terms = read_table(spark, root, "term_snapshots", ["file_name", "last_day"]).groupBy("file_name").agg(F.max("last_day").alias("low"))
+    batches = lg.batch_periods(read_table(spark, root, SETTLEMENTS, ["batch"]))
+    months = lg.storage_file_months(read_table(spark, root, STORAGE, ["file_name", "month_of_charge"])).where("NOT mixed AND bad_rows = 0")
+    ads = read_table(spark, root, ADS, ["start_date", "end_date"])
+    yesterday = as_of - dt.timedelta(days=1)
+    kinds = [("search_terms", terms, "low", F.col("low"), yesterday), ("transactions", batches, "period_start", F.col("period_end"), yesterday),
+             ("storage", months, "first_month", F.last_day("first_month"), as_of.replace(day=1) - dt.timedelta(days=1)), ("advertising", ads, "start_date", F.col("end_date"), yesterday)]
+    periods = union_batches([rows.select(F.lit(kind).alias("kind"), F.col(low).alias("low"), high.alias("high"), F.lit(due).alias("due")).where("low <= high").distinct()
+                             for kind, rows, low, high, due in kinds])
+    order = Window.partitionBy("kind").orderBy("low", "high")
+    covered = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))  # up to this period
+    gaps = periods.select("kind", F.date_add(covered, 1).alias("from_day"), F.least(F.date_sub(F.lead("low").over(order), 1), "due").alias("to_day"))
+    return gaps.where("from_day <= to_day").withColumn("days", (F.date_diff("to_day", "from_day") + 1).cast("bigint"))

@@ -102,3 +102,54 @@ def stock_reorder_list(spark: SparkSession, root: str, end_day: dt.date = DEFAUL
     counted = short.withColumn("missing", missing).withColumn("per_case", per_case)
     return counted.select("row_no", "sku", "on_hand", "units_28d", "units_per_case", "days_of_cover",
                           F.expr("(missing + per_case - 1) div per_case").alias("cases_to_ship"))
+
+
+def promotion_cost_by_order(spark: SparkSession, root: str) -> DataFrame:
+    """What promotions cost on each order against what the order sold for.
+
+    Reports overlap and later ones correct earlier ones, so an item counts only from the greatest file that holds it.
+    """
+    lines = read_table(spark, root, "promotion_discounts")
+    newest = lines.groupBy("shipment_item_id").agg(F.max("file_name").alias("file_name"))
+    counted = lines.join(newest, ["shipment_item_id", "file_name"], "left_semi").distinct()
+    zero = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    costs = counted.groupBy("order_id").agg(F.count_distinct("promotion_id").alias("promotions"), (zero("item_discount") + zero("ship_discount")).cast("decimal(18,2)").alias("discount"))
+    sold = read_table(spark, root, ORDERS).where(~F.col("order_status").eqNullSafe("Cancelled")).join(costs.select("order_id"), "order_id", "left_semi").distinct()
+    sales = sold.groupBy("order_id").agg(F.sum("item_price").alias("sold"))
+    kept = od.stripped_promotions(read_table(spark, root, PROMOTIONS, ["row_no", "order_id", "asin"])).select("order_id").distinct().withColumn("kept", F.lit(True))
+    joined = costs.join(sales, "order_id", "left").join(kept, "order_id", "left").withColumn("sales", F.coalesce("sold", F.lit(0)).cast("decimal(18,2)"))
+    share = F.when(F.col("sales") != 0, F.col("discount").cast("double") / F.col("sales").cast("double"))
+    return joined.select("order_id", "promotions", "discount", "sales", share.alias("discount_share"), F.coalesce("kept", F.lit(False)).alias("hand_kept"))
+
+
+def products_bought_together(spark: SparkSession, root: str, min_orders: int = 2) -> DataFrame:
+    """Pairs of products that share at least min_orders orders, and more than chance would have it (lift above 1)."""
+    held = (od.valid_orders(_orders(spark, root)).where("quantity > 0 AND order_id IS NOT NULL AND asin IS NOT NULL").select("order_id", "asin").distinct())
+    orders = held.groupBy("asin").agg(F.count("*").alias("orders"))
+    everything = held.agg(F.count_distinct("order_id")).first()[0]
+    # Only orders with several products can hold a pair.
+    several = held.join(held.groupBy("order_id").agg(F.count("*").alias("products")).where("products > 1"), "order_id", "left_semi")
+    pairs = (several.withColumnRenamed("asin", "asin_a").join(several.withColumnRenamed("asin", "asin_b"), "order_id").where("asin_a < asin_b")
+             .groupBy("asin_a", "asin_b").agg(F.count("*").alias("orders_both")).where(F.col("orders_both") >= min_orders))
+    counted = (pairs.join(orders.select(F.col("asin").alias("asin_a"), F.col("orders").alias("orders_a")), "asin_a")
+               .join(orders.select(F.col("asin").alias("asin_b"), F.col("orders").alias("orders_b")), "asin_b"))
+    together, apart = F.col("orders_both") * F.lit(everything), F.col("orders_a") * F.col("orders_b")
+    return counted.where(together > apart).select("asin_a", "asin_b", "orders_both", "orders_a", "orders_b", (together.cast("double") / apart).alias("lift"))
+
+
+def demand_forecast(spark: SparkSession, root: str, last_day: dt.date = dt.date(2026, 7, 12), days: int = 14) -> DataFrame:
+    """Units of each product that customers will probably order on each of the `days` after last_day.
+
+    A product's level is its mean per day over the last four weeks. The days of the
+    week share it out as all products together sold over eight weeks, since a single
+    product sells too little to show a week of its own. Later orders play no part.
+    """
+    sold = od.daily_units(_orders(spark, root)).where(F.col("day") <= F.lit(last_day))
+    since = lambda n: F.col("day") > F.lit(last_day - dt.timedelta(days=n))
+    levels = sold.groupBy("asin").agg((F.coalesce(F.sum(F.when(since(28), F.col("units"))), F.lit(0)) / 28.0).alias("level"))
+    by_weekday = {r.weekday: max(r.units, 0) for r in sold.where(since(56)).groupBy(F.weekday("day").alias("weekday")).agg(F.sum("units").alias("units")).collect()}
+    total = sum(by_weekday.values())
+    coming = [last_day + dt.timedelta(days=i) for i in range(1, days + 1)]
+    shares = [(day, 7 * by_weekday.get(day.weekday(), 0) / total if total else 1.0) for day in coming]
+    ahead = F.explode(F.array(*[F.struct(F.lit(day).alias("day"), F.lit(share).alias("share")) for day, share in shares])).alias("ahead")
+    return levels.select("asin", "level", ahead).select("asin", "ahead.day", F.greatest(F.col("level") * F.col("ahead.share"), F.lit(0.0)).alias("units"))

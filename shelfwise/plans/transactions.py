@@ -116,3 +116,23 @@ def order_settlement_check(spark: SparkSession, root: str) -> DataFrame:
               .when(F.col("settled_units") < F.col("ordered_units"), "short").otherwise("over"))
     return both.where("ordered_units <> settled_units").select(
         "order_id", status.alias("status"), "purchase_day", "ordered_units", "settled_units", F.coalesce("total", F.lit(0)).cast("decimal(18,2)").alias("settled_total"))
+
+
+def restated_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions that two files with shared days hold a different number of times: lines added, dropped or corrected.
+
+    Equal lines of a file are counted first. Each count then meets those of every
+    file whose period shares its day, so no line is compared with another one.
+    """
+    batches = gates.transaction_batches(read_table(spark, root, "settlement_rows", ["batch"]))
+    line = [c for c in tx.TRANSACTION_COLUMNS if c not in ("batch", "day", "fulfillment")]
+    dated = sorted((b.batch, b.period_start, b.period_end) for b in batches if b.period_start and b.period_end and b.period_start <= b.period_end)
+    shared = [(a[0], b[0], max(a[1], b[1]), min(a[2], b[2])) for i, a in enumerate(dated) for b in dated[i + 1:] if max(a[1], b[1]) <= min(a[2], b[2])]
+    sides = [(side, *pair) for pair in shared for side in pair[:2]]
+    pairs = spark.createDataFrame(sides, "batch string, batch_a string, batch_b string, low date, high date")
+    readable = tx.settlement_checks(read_table(spark, root, "settlement_rows")).where("reason IS NULL")
+    typed = tx.typed_lines(readable.withColumn("day", tx.utc_day(F.col("_ts"))))
+    copies = typed.groupBy("batch", "day", *line).agg(F.count("*").alias("copies"))
+    met = copies.join(pairs, "batch").where(F.col("day").between(F.col("low"), F.col("high")))
+    of = lambda side: F.coalesce(F.sum(F.when(F.col("batch") == F.col(side), F.col("copies"))), F.lit(0)).cast("bigint")
+    return met.groupBy("batch_a", "batch_b", *line).agg(of("batch_a").alias("copies_a"), of("batch_b").alias("copies_b")).where("copies_a <> copies_b")
