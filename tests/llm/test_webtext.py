@@ -22,6 +22,12 @@ def test_marked_and_unmarked_pages():
         f"Tom & Jérôme {LONG} Yes. abc <i> 1 2 next End", f"Heading {LONG} {LONG}", "", "", "", ""]
 
 
+def test_neighbours_decide_on_unmarked_pages():
+    line = "<div>Prices in June</div>"  # the same short line is a heading beside running text, and no text between links
+    links = "<div><a href=/1>One more link</a></div>" * 3
+    assert main_texts([f"{links}{line}<div>{LONG}</div>{links}", f"{links}{line}{links}<div>{LONG}</div>", links + line + links]) == [f"Prices in June {LONG}", LONG, ""]
+
+
 def test_articles_after_unclosed_elements_and_in_marked_wrappers():
     for page in (f"<html><head><title>T</title><meta charset=utf-8><body><article><p>{LONG}</article>", f"<head><title>T</title><p>{LONG}",
                  f"<button>&times;<article><p>{LONG}</article>", f"<svg/><article><p>{LONG}</article><svg></svg>",
