@@ -66,6 +66,12 @@ class _Ledger:
         self.store.commit({"totals": new}, meta)
         self._meta = json.loads(json.dumps(meta, default=str))
 
+    def load_all(self, totals: DataFrame, file_names: list[str], mark: dt.date | None, **notes) -> None:
+        """Replaces the totals by those of all files so far, as one version with their names, the mark and further notes."""
+        meta = {"feed": self.feed, "loaded_through": mark, "files": sorted(file_names), "run_day": None, **notes}
+        self.store.commit({"totals": totals}, meta)
+        self._meta = json.loads(json.dumps(meta, default=str))
+
     def _gate(self, metadata: list, mark: dt.date, as_of: dt.date):
         raise NotImplementedError
 

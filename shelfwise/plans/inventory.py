@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import inventory as inv
+from shelfwise.session import work_path
 from shelfwise.sinks.versions import VersionedTable
 from shelfwise.sources import read_table
 
@@ -56,3 +57,15 @@ def commit_inventory_update(spark: SparkSession, root: str, target: str) -> int:
     stock = stock_after_shipments(spark, root)
     queue = shipment_queue_update(spark, root)
     return VersionedTable(spark, target).commit({"stock": stock, "queue": queue}, {"job": "inventory_update"})
+
+
+def committed_stock(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Commits the new stock together with the processed queue and returns the stock."""
+    target = target or work_path(spark, "inventory")
+    return VersionedTable(spark, target).read("stock", commit_inventory_update(spark, root, target))
+
+
+def committed_queue(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Commits the processed queue together with the new stock and returns the queue."""
+    target = target or work_path(spark, "inventory")
+    return VersionedTable(spark, target).read("queue", commit_inventory_update(spark, root, target))

@@ -103,6 +103,38 @@ def fee_refresh(spark: SparkSession, root: str, file: str | None = None, as_of:
     return lg.fee_view(read_table(spark, root, CATALOG, ["row_no", "sid", "asin"]), lg.merge_fees(None, report, as_of))
 
 
+def loaded_transaction_ledger(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Loads all transaction files into a new ledger, totals per sku and load mark as one version, and returns its catalog view."""
+    rows = read_table(spark, root, SETTLEMENTS)
+    ledger = TransactionLedger(spark, target or work_path(spark, "transaction-ledger"))
+    batches = [b for b in gates.transaction_batches(rows.select("batch")) if b.batch is not None]
+    ledger.load_all(lg.sku_totals(lg.batch_sku_net(rows)), [b.batch for b in batches], max((b.period_end for b in batches if b.period_end), default=None))
+    return lg.transaction_view(_catalog(spark, root), ledger.totals())
+
+
+def loaded_storage_ledger(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Loads all storage files of one readable month into a new ledger, totals per asin and month mark as one version, and returns its catalog view.
+
+    The version's record names the files left out.
+    """
+    rows = read_table(spark, root, STORAGE)
+    ledger = StorageLedger(spark, target or work_path(spark, "storage-ledger"))
+    files = [f for f in gates.storage_files(rows.select("file_name", "month_of_charge")) if f.file_name is not None]
+    good = [f for f in files if not f.mixed]
+    ledger.load_all(lg.asin_storage_totals(lg.accepted_storage_rows(rows)), [f.file_name for f in good], max((f.month for f in good if f.month), default=None),
+                    rejected=[f.file_name for f in files if f.mixed])
+    return lg.storage_view(read_table(spark, root, CATALOG, ["row_no", "sid", "asin"]), ledger.totals())
+
+
+def committed_fee_refresh(spark: SparkSession, root: str, target: str | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Refreshes the product fees from the newest file, commits them with the refresh date, and returns their catalog view."""
+    fees = lg.fee_report_rows(read_table(spark, root, FEES))
+    ledger = FeeLedger(spark, target or work_path(spark, "fees"))
+    if ledger.daily_step(fees, gates.fee_files(fees), as_of) is None:
+        return fee_refresh(spark, root, as_of=as_of)
+    return lg.fee_view(read_table(spark, root, CATALOG, ["row_no", "sid", "asin"]), ledger.fees())
+
+
 def fee_change_history(spark: SparkSession, root: str) -> DataFrame:
     """Per asin, each file (in name order) whose price differs from the latest earlier non-null price."""
     per_file = lg.one_row_per_asin(lg.fee_report_rows(read_table(spark, root, FEES)), by=["file_name"])

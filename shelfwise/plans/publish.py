@@ -7,22 +7,62 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import advertising as ad
 from shelfwise.operators import orders as od
-from shelfwise.plans.advertising import ASSIGNMENTS, SNAPSHOTS, rep_daily_extract
-from shelfwise.plans.keywords import noted_weekly_rows
+from shelfwise.plans.advertising import ASSIGNMENTS, SNAPSHOTS, rep_daily_extract, rep_weekly_extract
+from shelfwise.plans.keywords import negative_keyword_notes, noted_weekly_rows
 from shelfwise.plans.orders import ORDER_COLUMNS, ORDERS, PROMOTIONS
 from shelfwise.session import checkpoint_root, work_path
 from shelfwise.sinks import VersionedTable, export_csv, publish_by_recipient, publish_sheets, update_column
 from shelfwise.sources import read_table
 
 
-def publish_search_term_report(spark: SparkSession, root: str, target: str, n: int = 7) -> int:
-    """Daily and weekly tables as one new version, with the files chosen and their snapshot dates."""
+def publish_search_term_report(spark: SparkSession, root: str, target: str, n: int = 7, tables: tuple[str, ...] = ("daily", "weekly")) -> int:
+    """The daily and weekly tables, or one of them, as one new version, with the files chosen and their snapshot dates."""
     week = ad.Week(spark, read_table(spark, root, SNAPSHOTS, ad.SNAPSHOT_COLUMNS), n)
     daily = ad.daily_activity(week)
-    weekly = ad.weekly_rollup(daily, week.from_date, week.to_date)
+    reports = {"daily": daily, "weekly": ad.weekly_rollup(daily, week.from_date, week.to_date)}
     files = spark.createDataFrame(week.order, "file_name string, file_rank bigint, snapshot_date date")
     meta = {"files": week.names, "from_date": week.from_date, "to_date": week.to_date}
-    return VersionedTable(spark, target).commit({"daily": daily, "weekly": weekly, "files": files}, meta)
+    return VersionedTable(spark, target).commit({name: reports[name] for name in tables} | {"files": files}, meta)
+
+
+def published_daily_terms(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publishes the daily search-term table as a new version and returns it."""
+    target = target or work_path(spark, "daily-terms")
+    return VersionedTable(spark, target).read("daily", publish_search_term_report(spark, root, target, tables=("daily",)))
+
+
+def published_weekly_terms(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publishes the weekly search-term table as a new version and returns it."""
+    target = target or work_path(spark, "weekly-terms")
+    return VersionedTable(spark, target).read("weekly", publish_search_term_report(spark, root, target, tables=("weekly",)))
+
+
+def _published_per_rep(spark: SparkSession, rows: DataFrame, target: str) -> DataFrame:
+    """Writes one output per recipient and returns all rows, worked out once.
+
+    The rows come from a checkpoint, not from the outputs: those of recipients
+    without rows this time are older, and folder names cannot tell a blank name
+    from a missing one.
+    """
+    checkpoint_root(spark)
+    rows = rows.checkpoint()
+    publish_by_recipient(rows, target)
+    return rows
+
+
+def published_rep_daily(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publishes each recipient's daily rows as their own output and returns them all."""
+    return _published_per_rep(spark, rep_daily_extract(spark, root), target or work_path(spark, "rep-daily"))
+
+
+def published_rep_weekly(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publishes each recipient's weekly rows as their own output and returns them all."""
+    return _published_per_rep(spark, rep_weekly_extract(spark, root), target or work_path(spark, "rep-weekly"))
+
+
+def published_notes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publishes each recipient's weekly terms with their notes as their own output and returns them all."""
+    return _published_per_rep(spark, negative_keyword_notes(spark, root), target or work_path(spark, "notes"))
 
 
 def publish_rep_extracts(spark: SparkSession, root: str, target: str, n: int = 7) -> None:
@@ -62,17 +102,32 @@ def publish_rep_workbooks(spark: SparkSession, root: str, target: str | None = N
     return report
 
 
-def export_sales_matrix(spark: SparkSession, root: str, path: str) -> None:
-    """The ASIN-by-day units grid as a headered CSV, asin first, whole numbers."""
-    daily = od.daily_units(read_table(spark, root, ORDERS, ORDER_COLUMNS))
-    export_csv(od.pivot_daily_units(daily, od.observed_days(daily)), path, key="asin")
+def export_sales_matrix(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Writes the ASIN-by-day units grid as a headered CSV, asin first, whole numbers, and returns it."""
+    checkpoint_root(spark)
+    daily = od.daily_units(read_table(spark, root, ORDERS, ORDER_COLUMNS)).checkpoint()
+    matrix = od.pivot_daily_units(daily, od.observed_days(daily))
+    export_csv(matrix, path, key="asin")
+    return matrix
+
+
+def exported_sales_matrix(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The ASIN-by-day units grid, exported as CSV to `path` or a new folder."""
+    return export_sales_matrix(spark, root, path or work_path(spark, "sales-matrix"))
 
 
 def write_back_purchase_days(spark: SparkSession, root: str, target: str) -> int:
-    """The promotion rows with their matched purchase day filled in by row_no, as a new version."""
+    """The promotion rows with their matched purchase day filled in by row_no, and the matches, as one new version."""
+    checkpoint_root(spark)
     promos = read_table(spark, root, PROMOTIONS)
-    matches = od.match_promotion_orders(promos.select("row_no", "order_id", "asin"), read_table(spark, root, ORDERS, ORDER_COLUMNS))
+    matches = od.match_promotion_orders(promos.select("row_no", "order_id", "asin"), read_table(spark, root, ORDERS, ORDER_COLUMNS)).checkpoint()
     days = matches.groupBy("row_no").agg(F.max("purchase_day").alias("purchase_day"))
     base = promos.withColumn("purchase_day", F.lit(None).cast("date"))
-    return VersionedTable(spark, target).commit({"promotions": update_column(base, days, "row_no", "purchase_day")},
+    return VersionedTable(spark, target).commit({"promotions": update_column(base, days, "row_no", "purchase_day"), "matches": matches},
                                                 {"job": "promotion_purchase_days"})
+
+
+def reconciled_promotions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Promotion rows matched to their valid order lines, their purchase days written back to the promotion rows."""
+    target = target or work_path(spark, "promotions")
+    return VersionedTable(spark, target).read("matches", write_back_purchase_days(spark, root, target))
