@@ -59,13 +59,17 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class PieceEncoder:
-    """Encodes texts with the tokenizer file at `path`."""
+    """Encodes texts with the tokenizer file at `path`; raises ValueError for one that may merge across the borders of pieces."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
+        split = self.tokenizer.pre_tokenizer
+        if not (type(self.tokenizer.model).__name__ == "BPE" and self.tokenizer.normalizer is None
+                and isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space):
+            raise ValueError(f"{path} is not a byte-level BPE tokenizer with the usual split pattern")
         added = sorted((token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         self.added = re.compile(b"|".join(map(re.escape, added)) or b"(?!)")
         level = ByteLevel(add_prefix_space=False, use_regex=False)

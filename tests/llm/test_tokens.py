@@ -6,11 +6,12 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelfwise.llm.tokens import encoded_texts
+from shelfwise.llm.tokens import PieceEncoder, encoded_texts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WHOLE = Tokenizer.from_file(PATH)
@@ -36,3 +37,16 @@ def test_documents_and_empty_texts(sf001):
 def test_added_tokens_are_single_ids():
     same(["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "x  <|endoftext|>", "<|endof", "text|>", "it'<|endoftext|>s"])
     assert [ids.tolist() for ids in encoded_texts(PATH, pa.array(["<|endoftext|>"]))] == [[WHOLE.token_to_id("<|endoftext|>")]]
+
+
+def test_other_kinds_of_tokenizers_are_refused(tmp_path):
+    from tokenizers import models, pre_tokenizers
+
+    for model, split in [(models.WordPiece(), pre_tokenizers.ByteLevel(add_prefix_space=False)), (models.BPE(), pre_tokenizers.Whitespace()),
+                         (models.BPE(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)), (models.BPE(), None)]:
+        other = Tokenizer(model)
+        if split is not None:
+            other.pre_tokenizer = split
+        other.save(str(tmp_path / "other.json"))
+        with pytest.raises(ValueError, match="not a byte-level BPE"):
+            PieceEncoder(str(tmp_path / "other.json"))
