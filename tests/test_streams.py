@@ -45,7 +45,9 @@ def split_rows(table, n):
     return [table.slice(i * size, size) for i in range(n)]
 
 
-def test_daily_units_stream_restarts_and_replays(spark, sf0001, tmp_dir):
+@pytest.mark.parametrize("merged_every", [2, 32])
+def test_daily_units_stream_restarts_and_replays(spark, sf0001, tmp_dir, monkeypatch, merged_every):
+    monkeypatch.setattr(daily_units, "MERGED_EVERY", merged_every)
     landing = Landing(sf0001, tmp_dir, "order_report", split_rows(pq.read_table(f"{sf0001}/order_report.parquet"), 4))
     target = f"{tmp_dir}/out"
     landing.land([0, 1])
@@ -56,6 +58,10 @@ def test_daily_units_stream_restarts_and_replays(spark, sf0001, tmp_dir):
     assert rows(got) == rows(want)
     again = daily_units.daily_units_stream(spark, tmp_dir, target, max_files_per_trigger=1)
     assert rows(again) == rows(want)
+    # A batch that is written again, as after a crash, changes nothing.
+    last = spark.read.parquet(f"{target}/changes").where("batch_id = 3").drop("batch_id").checkpoint()
+    daily_units.upsert(last, 3, target)
+    assert rows(daily_units.current_units(spark, target, 4 if merged_every == 2 else None)) == rows(want)
 
 
 def edit_parts(source):
