@@ -20,7 +20,7 @@ import pyarrow as pa
 from shelfwise.llm.words import SpanHasher, text_chunks
 
 # Pieces remembered by one Python worker before it starts afresh.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 
 
 def _classes() -> np.ndarray:
