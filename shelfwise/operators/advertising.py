@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import ad_cost_of_sales, cost_per_click, null_safe_sum
-from shelfwise.operators.frames import metadata_frame
+from shelfwise.operators.frames import deal_out, metadata_frame
 
 TERM_KEYS = ["campaign", "ad_group", "keyword", "match_type", "search_term"]
 SLICE_KEYS = TERM_KEYS + ["first_day"]
@@ -64,14 +64,14 @@ def snapshot_dates(snapshots: DataFrame) -> DataFrame:
 
 
 def file_order(spark: SparkSession, snapshots: DataFrame, names: list[str] | None = None) -> list[tuple]:
-    """Driver-side list of (file_name, rank ascending by name, snapshot_date).
+    """Driver-side list of (file_name, rank ascending by name, snapshot_date, lines).
 
     With `names`, only those files are scanned (the filter reaches the Parquet reader).
     """
     source = snapshots if names is None else snapshots.where(F.col("file_name").isin(names))
-    rows = source.groupBy("file_name").agg(F.max("last_day").alias("snapshot_date")).collect()
-    ordered = sorted((r.file_name, r.snapshot_date) for r in rows)
-    return [(name, rank, day) for rank, (name, day) in enumerate(ordered, start=1)]
+    rows = source.groupBy("file_name").agg(F.max("last_day").alias("snapshot_date"), F.count("*").alias("lines")).collect()
+    ordered = sorted((r.file_name, r.snapshot_date, r.lines) for r in rows)
+    return [(name, rank, day, lines) for rank, (name, day, lines) in enumerate(ordered, start=1)]
 
 
 def latest_file_names(snapshots: DataFrame, n: int = 7) -> list[str]:
@@ -81,7 +81,7 @@ def latest_file_names(snapshots: DataFrame, n: int = 7) -> list[str]:
 
 
 def files_frame(spark: SparkSession, order: list[tuple]) -> DataFrame:
-    return metadata_frame(spark, order, "file_name string, file_rank bigint, snapshot_date date")
+    return metadata_frame(spark, [file[:3] for file in order], "file_name string, file_rank bigint, snapshot_date date")
 
 
 # --- slices and deltas -------------------------------------------------------
@@ -94,10 +94,9 @@ def term_slices(spark: SparkSession, snapshots: DataFrame, order: list[tuple]) -
     The result is hash-partitioned on the term keys; later steps reuse it.
     """
     files = files_frame(spark, order)
-    rows = (
-        snapshots.join(files, "file_name")
-        .where(F.col("last_day") == F.col("snapshot_date"))
-        .repartition(*TERM_KEYS)
+    rows = deal_out(
+        snapshots.join(files, "file_name").where(F.col("last_day") == F.col("snapshot_date")),
+        sum(lines for *_, lines in order), *TERM_KEYS,
     )
     distinct_lines = rows.dropDuplicates()
     return distinct_lines.groupBy("file_name", "file_rank", "snapshot_date", *SLICE_KEYS).agg(

@@ -20,7 +20,7 @@ def publish_search_term_report(spark: SparkSession, root: str, target: str, n: i
     week = ad.Week(spark, read_table(spark, root, SNAPSHOTS, ad.SNAPSHOT_COLUMNS), n)
     daily = ad.daily_activity(week)
     reports = {"daily": daily, "weekly": ad.weekly_rollup(daily, week.from_date, week.to_date)}
-    files = spark.createDataFrame(week.order, "file_name string, file_rank bigint, snapshot_date date")
+    files = ad.files_frame(spark, week.order)
     meta = {"files": week.names, "from_date": week.from_date, "to_date": week.to_date}
     return VersionedTable(spark, target).commit({name: reports[name] for name in tables} | {"files": files}, meta)
 
