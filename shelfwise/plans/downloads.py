@@ -3,6 +3,7 @@
 The files are read into typed tables once, and every report runs on those tables
 like on any others. All of it stays below one folder:
 
+    typed/<name>                all lines as parsed, once, for the next two
     tables/<name>.parquet       the typed tables
     quarantine/<name>           lines that do not parse, with the reason
     rejected_files              files that are no known report, or lack a needed column
@@ -43,7 +44,9 @@ def load_downloads(spark: SparkSession, landing: str, target: str) -> str:
     spark.createDataFrame(rejected, "file_name string, kind string, problem string").write.parquet(f"{target}/rejected_files")
     tables = f"{target}/tables"
     for table, *_ in REPORT_KINDS:
-        lines = read_reports(spark, files, table)
+        parsed = read_reports(spark, files, table)
+        parsed.write.parquet(f"{target}/typed/{table}")
+        lines = spark.read.schema(parsed.schema).parquet(f"{target}/typed/{table}")
         lines.where("reason IS NULL").drop("reason").write.parquet(table_path(tables, table))
         lines.where("reason IS NOT NULL").write.parquet(f"{target}/quarantine/{table}")
     return tables

@@ -45,7 +45,8 @@ def recognise_files(spark: SparkSession, folder: str) -> list[ReportFile]:
     if not paths:
         return []
     lines = spark.read.text(paths).select("value", F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("at"))
-    marked = [F.array_contains(_cells(F.col("value"), separator), marker) for _, marker, _, _, separator, _ in REPORT_KINDS]
+    # Few lines hold a marker at all; only those are cut into cells.
+    marked = [F.col("value").contains(marker) & F.array_contains(_cells(F.col("value"), separator), marker) for _, marker, _, _, separator, _ in REPORT_KINDS]
     kind = F.coalesce(*[F.when(hit, F.lit(i)) for i, hit in enumerate(marked)])
     headers = lines.withColumn("kind", kind).where(F.col("kind").isNotNull()).withColumn("line", F.struct("at", F.monotonically_increasing_id()))
     found = {r.file_name: (r.first.kind, r.first.value) for r in headers.groupBy("file_name").agg(F.min_by(F.struct("kind", "value"), "line").alias("first")).collect()}
@@ -65,7 +66,7 @@ def recognise_files(spark: SparkSession, folder: str) -> list[ReportFile]:
 def _typed(raw: Column, kind: str) -> Column:
     if kind == "date":
         return F.coalesce(F.try_to_date(raw, "yyyy-MM-dd"), F.try_to_date(raw, "M/d/yyyy"))
-    return raw if kind == "string" else F.regexp_replace(F.trim(raw), "[,$]", "").try_cast(kind)
+    return raw if kind == "string" else F.translate(F.trim(raw), ",$", "").try_cast(kind)
 
 
 def read_reports(spark: SparkSession, files: list[ReportFile], table: str) -> DataFrame:
