@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import advertising as ad
-from shelfwise.operators.frames import metadata_frame
+from shelfwise.operators.frames import deal_out, metadata_frame
 from shelfwise.session import work_path
 from shelfwise.sinks.versions import VersionedTable
 from shelfwise.sources import stream_table
@@ -46,10 +46,10 @@ def search_term_delta_stream(spark: SparkSession, root: str, target: str | None
         known = {}
         if prev is not None:
             known = {r.file_name: r.snapshot_date for r in state.read("files", prev).collect()}
-        landed = batch.groupBy("file_name").agg(F.max("last_day").alias("d")).collect()
+        landed = batch.groupBy("file_name").agg(F.max("last_day").alias("d"), F.count("*").alias("lines")).collect()
         new = {r.file_name: r.d for r in landed}
-        slices = ad.term_slices(spark, batch, [(n, i, d) for i, (n, d) in enumerate(sorted(new.items()), 1)])
-        write_partitions(slices.drop("file_rank"), slices_path, ["file_name"])
+        slices = ad.term_slices(spark, batch, [(r.file_name, i, r.d, r.lines) for i, r in enumerate(landed, 1)])
+        write_partitions(slices.drop("file_rank").hint("rebalance", F.col("file_name")), slices_path, ["file_name"])
 
         files = {**known, **new}
         names = sorted(files)
@@ -61,10 +61,10 @@ def search_term_delta_stream(spark: SparkSession, root: str, target: str | None
             needed = sorted({n for pair in pairs for n in pair})
             order = [(n, position[n] + 1, files[n]) for n in needed]
             stored = spark.read.schema(SLICE_SCHEMA).parquet(slices_path).where(F.col("file_name").isin(needed))
-            ranked = stored.drop("snapshot_date").join(ad.files_frame(spark, order), "file_name")
+            ranked = deal_out(stored.drop("snapshot_date").join(ad.files_frame(spark, order), "file_name"), stored.count(), *ad.SLICE_KEYS)
             pair_frame = metadata_frame(spark, pairs, "newer_file string, older_file string")
             deltas = ad.adjacent_deltas(ranked).join(pair_frame, "newer_file")
-            write_partitions(deltas.select(*ad.DELTA_COLUMNS, "older_file"), deltas_path, ["newer_file", "older_file"])
+            write_partitions(deltas.select(*ad.DELTA_COLUMNS, "older_file").hint("rebalance", F.col("newer_file")), deltas_path, ["newer_file", "older_file"])
         listing = spark.createDataFrame(sorted(files.items()), "file_name string, snapshot_date date")
         state.commit({"files": listing}, {"batch_id": batch_id}, version=batch_id + 1)
         batch.unpersist()
