@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import filename_period, month_start, purchase_day
 from shelfwise.operators import advertising as ad
+from shelfwise.operators.frames import deal_out
 from shelfwise.operators.ledgers import fee_report_rows, storage_file_months
 from shelfwise.operators.transactions import SETTLEMENT_AMOUNTS, settlement_checks
 from shelfwise.session import work_path
@@ -62,8 +63,10 @@ def term_snapshot_checks(rows: DataFrame) -> DataFrame:
 
 def ingest_term_snapshots(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Search-term lines by declared columns; exact repeats once; bad lines quarantined."""
-    checked = term_snapshot_checks(read_table(spark, root, "term_snapshots", TERM_COLUMNS))
-    clean = checked.where(F.col("reason").isNull()).select(*TERM_COLUMNS).distinct()
+    rows = read_table(spark, root, "term_snapshots", TERM_COLUMNS)
+    checked = term_snapshot_checks(rows)
+    # Dealt out first: looking for repeats in the lines as they are read would hold a whole input split in memory.
+    clean = deal_out(checked.where(F.col("reason").isNull()).select(*TERM_COLUMNS), rows.count(), *TERM_COLUMNS).distinct()
     bad = checked.where(F.col("reason").isNotNull())
     written, _ = publish_load(spark, target or work_path(spark, "term_snapshots"), clean, bad, "file_name",
                               {"table": "term_snapshots"})

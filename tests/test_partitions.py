@@ -4,15 +4,23 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from shelfwise.operators import advertising as ad
 from shelfwise.operators import frames
+from shelfwise.plans import advertising, ingest
+from shelfwise.plans.advertising import SNAPSHOTS
+from shelfwise.plans.ingest import ingest_term_snapshots
+from shelfwise.sources import table_path
+from shelfwise.streaming import term_deltas
+from shelfwise.streaming.term_deltas import search_term_delta_stream
 
 FILES = {"a.txt": dt.date(2026, 6, 1), "b.txt": dt.date(2026, 6, 2)}
 
 
 def snapshots(spark, terms: int = 300):
-    """Made-up snapshot lines: two files that hold the same terms, with one impression more in the second."""
-    rows = [(name, "c", "g", "k", "EXACT", f"term {i}", FILES["a.txt"], day, n, 1, 1, 0, 0, 0, 0)
+    """Made-up snapshot lines: two files that hold the same terms, with more impressions in the second."""
+    rows = [(name, "c", "g", "k", "EXACT", f"term {i}", FILES["a.txt"], day, n * (100 if i == 0 else 1), 1, 1, 0, 0, 0, 0)
             for n, (name, day) in enumerate(FILES.items(), start=1) for i in range(terms)]
     raw = spark.createDataFrame(rows, ["file_name", *ad.SLICE_KEYS, "last_day", *ad.COUNTERS])
     return raw.select("file_name", *ad.SLICE_KEYS, "last_day", *[ad.typed_counter(raw[c], c) for c in ad.COUNTERS])
@@ -29,3 +37,24 @@ def test_partitions_have_a_limit(spark, monkeypatch):
     monkeypatch.setattr(frames, "PARTITION_ROWS", 1)
     assert frames.deal_out(spark.range(5), 1_000_000, "id").rdd.getNumPartitions() == frames.MOST_PARTITIONS
     assert frames.deal_out(spark.range(5), 0, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("report", [
+    search_term_delta_stream,
+    ingest_term_snapshots,
+])
+def test_reports_deal_out_all_lines(spark, tmp_path, monkeypatch, report):
+    dealt = []
+
+    def deal_out(df, rows, *keys):
+        dealt.append(rows)
+        return frames.deal_out(df, rows, *keys)
+
+    for module in (ad, ingest, term_deltas):
+        monkeypatch.setattr(module, "deal_out", deal_out)
+    root = str(tmp_path)
+    snapshots(spark).write.parquet(table_path(root, SNAPSHOTS))
+    spark.createDataFrame([("Ann", "c")], "recipient string, campaign string").write.parquet(table_path(root, advertising.ASSIGNMENTS))
+    spark.createDataFrame([], "edit_seq bigint, ts timestamp, recipient string, sheet string, row_no bigint, col_no bigint, value string").write.parquet(table_path(root, "sheet_edits"))
+    assert report(spark, root).count() > 0
+    assert dealt[0] == 600
