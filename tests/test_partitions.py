@@ -42,6 +42,7 @@ def test_partitions_have_a_limit(spark, monkeypatch):
 @pytest.mark.parametrize("report", [
     advertising.search_term_history,
     advertising.heavy_hitter_terms,
+    advertising.keyword_bid_plan,
     search_term_delta_stream,
     ingest_term_snapshots,
 ])
