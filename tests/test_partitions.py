@@ -13,6 +13,7 @@ from shelfwise.plans.advertising import SNAPSHOTS
 from shelfwise.plans.ingest import ingest_term_snapshots
 from shelfwise.sources import table_path
 from shelfwise.streaming import term_deltas
+from shelfwise.streaming.rules import negative_keyword_notes_stream
 from shelfwise.streaming.term_deltas import search_term_delta_stream
 
 FILES = {"a.txt": dt.date(2026, 6, 1), "b.txt": dt.date(2026, 6, 2)}
@@ -45,6 +46,7 @@ def test_partitions_have_a_limit(spark, monkeypatch):
     advertising.keyword_bid_plan,
     search_term_delta_stream,
     ingest_term_snapshots,
+    negative_keyword_notes_stream,
 ])
 def test_reports_deal_out_all_lines(spark, tmp_path, monkeypatch, report):
     dealt = []
