@@ -120,12 +120,21 @@ def rule_log(edits: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> Data
     )
 
 
+def _dealt_by_key(rows: DataFrame) -> DataFrame:
+    """Rows that are dealt out by key wherever they are joined, never copied to every task.
+
+    Spark judges their size by that of the compressed files they come from, which
+    may be a hundredth of what they take in memory.
+    """
+    return rows.hint("merge")
+
+
 def exact_matches(weekly: DataFrame, rules: DataFrame) -> DataFrame:
     """Weekly rows whose search term equals an exact rule's text in the same recipient, campaign, ad group."""
     r = rules.where(F.col("exact")).select(
         "recipient", "campaign", "ad_group", F.col("rule_text").alias("search_term"), "edit_seq", "note"
     )
-    w = weekly.select(*WEEKLY_KEYS)
+    w = _dealt_by_key(weekly.select(*WEEKLY_KEYS))
     return w.join(r, ["recipient", "campaign", "ad_group", "search_term"]).select(*WEEKLY_KEYS, "edit_seq", "note")
 
 
@@ -168,12 +177,12 @@ def phrase_matches(weekly: DataFrame, rules: DataFrame) -> DataFrame:
     phrases = rules.where(~F.col("exact")).select(*GROUP_KEYS, "rule_text", "edit_seq", "note")
     spelled = phrases.where(F.length("rule_text") > 0)
     needed = spelled.groupBy(*GROUP_KEYS).agg(F.collect_set(F.least(F.length("rule_text"), F.lit(GRAM))).alias("lengths"))
-    terms = weekly.select(*GROUP_KEYS, "search_term").distinct().join(needed, GROUP_KEYS)
-    grams = terms.select(
-        *GROUP_KEYS, "search_term", F.explode(F.array_distinct(F.flatten(F.transform("lengths", lambda k: _grams(F.col("search_term"), k))))).alias("gram"))
+    rows = _dealt_by_key(weekly.select(*WEEKLY_KEYS))
+    terms = rows.select(*GROUP_KEYS, "search_term").distinct().join(needed, GROUP_KEYS)
+    grams = _dealt_by_key(terms.select(
+        *GROUP_KEYS, "search_term", F.explode(F.array_distinct(F.flatten(F.transform("lengths", lambda k: _grams(F.col("search_term"), k))))).alias("gram")))
     candidates = grams.join(_rarest_grams(spelled, grams), GROUP_KEYS + ["gram"])
     found = candidates.where(F.col("search_term").contains(F.col("rule_text"))).select(*GROUP_KEYS, "search_term", "rule_text")
-    rows = weekly.select(*WEEKLY_KEYS)
     matched = rows.join(found.join(spelled, GROUP_KEYS + ["rule_text"]), GROUP_KEYS + ["search_term"])
     whole_group = rows.join(phrases.where(F.col("rule_text") == ""), GROUP_KEYS)
     return matched.select(*WEEKLY_KEYS, "edit_seq", "note").unionByName(whole_group.select(*WEEKLY_KEYS, "edit_seq", "note"))

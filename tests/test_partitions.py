@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
 from shelfwise.operators import advertising as ad
 from shelfwise.operators import frames
+from shelfwise.operators import keywords as kw
 from shelfwise.plans import advertising, ingest
 from shelfwise.plans.advertising import SNAPSHOTS
 from shelfwise.plans.ingest import ingest_term_snapshots
@@ -63,3 +65,17 @@ def test_reports_deal_out_all_lines(spark, tmp_path, monkeypatch, report):
     spark.createDataFrame([], "edit_seq bigint, ts timestamp, recipient string, sheet string, row_no bigint, col_no bigint, value string").write.parquet(table_path(root, "sheet_edits"))
     assert report(spark, root).count() > 0
     assert dealt[0] == 600
+
+
+def test_weekly_rows_are_not_copied_to_every_task(spark, tmp_path):
+    path = str(tmp_path / "weekly")
+    spark.createDataFrame([("Ann", "c", "g", "k", "EXACT", f"green cup {i}") for i in range(20)], kw.WEEKLY_KEYS).write.parquet(path)
+    rules = spark.createDataFrame([("Ann", "c", "g", "green cup 1", n, "Negative", n == 1) for n in (1, 2)], [*kw.GROUP_KEYS, "rule_text", "edit_seq", "note", "exact"])
+    weekly = spark.read.parquet(path)
+    joins = lambda found: re.findall(r"(\w+Join) \[", found._jdf.queryExecution().executedPlan().toString())
+    exact, phrase = kw.exact_matches(weekly, rules), kw.phrase_matches(weekly, rules)
+    assert joins(exact) == ["SortMergeJoin"]
+    # Only the rules' own texts may be copied, where they are joined to the terms found to hold them.
+    assert joins(phrase).count("BroadcastHashJoin") <= 1
+    assert exact.count() == 1
+    assert phrase.count() == 11
