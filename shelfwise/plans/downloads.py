@@ -3,7 +3,6 @@
 The files are read into typed tables once, and every report runs on those tables
 like on any others. All of it stays below one folder:
 
-    typed/<name>                all lines as parsed, once, for the next two
     tables/<name>.parquet       the typed tables
     quarantine/<name>           lines that do not parse, with the reason
     rejected_files              files that are no known report, or lack a needed column
@@ -14,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.plans import advertising, ledgers, orders
@@ -38,17 +37,18 @@ def load_downloads(spark: SparkSession, landing: str, target: str) -> str:
     """Loads every file of the folder `landing` into the typed tables below `target`; returns the tables' folder.
 
     A file that cannot be used is listed with its problem and stops no other.
+    Writing a table also tells which files hold lines that do not parse; only those are read again, for the quarantine.
     """
     files = recognise_files(spark, landing)
     rejected = [(f.name, f.table, f.problem) for f in files if f.problem]
     spark.createDataFrame(rejected, "file_name string, kind string, problem string").write.parquet(f"{target}/rejected_files")
     tables = f"{target}/tables"
-    for table, *_ in REPORT_KINDS:
-        parsed = read_reports(spark, files, table)
-        parsed.write.parquet(f"{target}/typed/{table}")
-        lines = spark.read.schema(parsed.schema).parquet(f"{target}/typed/{table}")
+    for table, *_, name_column in REPORT_KINDS:
+        unparsed = Observation()
+        lines = read_reports(spark, files, table).observe(unparsed, F.collect_set(F.when(F.col("reason").isNotNull(), F.col(name_column))).alias("files"))
         lines.where("reason IS NULL").drop("reason").write.parquet(table_path(tables, table))
-        lines.where("reason IS NOT NULL").write.parquet(f"{target}/quarantine/{table}")
+        mixed = [f for f in files if f.name in unparsed.get["files"]]
+        read_reports(spark, mixed, table).where("reason IS NOT NULL").write.parquet(f"{target}/quarantine/{table}")
     return tables
 
 
