@@ -46,9 +46,9 @@ def search_term_delta_stream(spark: SparkSession, root: str, target: str | None
         known = {}
         if prev is not None:
             known = {r.file_name: r.snapshot_date for r in state.read("files", prev).collect()}
-        landed = batch.groupBy("file_name").agg(F.max("last_day").alias("d"), F.count("*").alias("lines")).collect()
-        new = {r.file_name: r.d for r in landed}
-        slices = ad.term_slices(spark, batch, [(r.file_name, i, r.d, r.lines) for i, r in enumerate(landed, 1)])
+        landed = ad.snapshot_dates(batch).collect()
+        new = {r.file_name: r.snapshot_date for r in landed}
+        slices = ad.term_slices(spark, batch, [(r.file_name, i, r.snapshot_date, r.file_rows) for i, r in enumerate(landed, 1)])
         write_partitions(slices.drop("file_rank").hint("rebalance", F.col("file_name")), slices_path, ["file_name"])
 
         files = {**known, **new}
@@ -61,7 +61,10 @@ def search_term_delta_stream(spark: SparkSession, root: str, target: str | None
             needed = sorted({n for pair in pairs for n in pair})
             order = [(n, position[n] + 1, files[n]) for n in needed]
             stored = spark.read.schema(SLICE_SCHEMA).parquet(slices_path).where(F.col("file_name").isin(needed))
-            ranked = deal_out(stored.drop("snapshot_date").join(ad.files_frame(spark, order), "file_name"), stored.count(), *ad.SLICE_KEYS)
+            # Landed files are counted already, so only neighbours from earlier batches are left.
+            earlier = [n for n in needed if n not in new]
+            rows = sum(r.slice_rows or 0 for r in landed) + (stored.where(F.col("file_name").isin(earlier)).count() if earlier else 0)
+            ranked = deal_out(stored.drop("snapshot_date").join(ad.files_frame(spark, order), "file_name"), rows, *ad.SLICE_KEYS)
             pair_frame = metadata_frame(spark, pairs, "newer_file string, older_file string")
             deltas = ad.adjacent_deltas(ranked).join(pair_frame, "newer_file")
             write_partitions(deltas.select(*ad.DELTA_COLUMNS, "older_file").hint("rebalance", F.col("newer_file")), deltas_path, ["newer_file", "older_file"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import normalized
+from shelfwise.operators import advertising as ad
 from shelfwise.plans import advertising, keywords, ledgers, orders
 from shelfwise.streaming import daily_units, ledgers as ledger_streams, rules, term_deltas
 
@@ -107,6 +109,27 @@ def test_delta_stream_pairs_out_of_order_files(spark, sf001, tmp_dir):
     assert rows(got) == rows(advertising.snapshot_deltas(spark, subset))
 
 
+def test_delta_stream_counts_only_stored_neighbours(spark, tmp_dir, monkeypatch):
+    """Made-up snapshots with a repeated line and a null counter; landed slices are not read again to count them."""
+    day = dt.date(2026, 6, 1)
+
+    def land(n):
+        lines = [(f"{n}.txt", *[term] * 5, day, day + dt.timedelta(n), impressions, 1, 1, 1, 1, 1, 1) for term, impressions in (("a", n), ("a", n), ("b", n), ("c", None))]
+        raw = spark.createDataFrame(lines, ["file_name", *ad.SLICE_KEYS, "last_day", *ad.COUNTERS])
+        raw.select("file_name", *ad.SLICE_KEYS, "last_day", *[ad.typed_counter(raw[c], c) for c in ad.COUNTERS]).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/term_snapshots.parquet")
+
+    counted, frame = [], type(spark.range(0))
+    monkeypatch.setattr(frame, "count", lambda self, f=frame.count: counted.append(f(self)) or counted[-1])
+    run = lambda: sorted((r.newer_file, r.search_term, r.impressions) for r in term_deltas.search_term_delta_stream(spark, tmp_dir, f"{tmp_dir}/out").collect())
+    land(1)
+    land(2)
+    assert run() == [("2.txt", "a", 1), ("2.txt", "b", 1)]
+    assert counted == []
+    land(3)
+    assert run() == [(f"{n}.txt", term, 1) for n in (2, 3) for term in "ab"]
+    assert counted == [3]
+
+
 @pytest.mark.parametrize("feed", ["transaction", "storage"])
 def test_ledger_streams_hold_files_until_the_gap_closes(spark, sf001, tmp_dir, feed):
     table, key = ("settlement_rows", "batch") if feed == "transaction" else ("storage_fees", "file_name")
