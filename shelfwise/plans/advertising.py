snapshot_key_problems: deal lines out before counting repeats

Symptom: Over 32 million snapshot lines (387 MB of Parquet), the tasks that read the table spilled 2,328 MB to disk.
Evidence: They counted equal lines before the first shuffle; as few lines repeat, each task held nearly all lines it had read.
Fix: Lines are dealt out first, by the whole line, to more partitions as the table grows; a key with many different lines stays spread.
Effect: at 1 GB of input CPU 847 -> 511 s, shuffle 5.25 -> 5.46 GB, spill 1.76 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 46 -> 16 s, peak JVM execution memory of a task 1074 -> 235 MB; at 6 GB of input CPU 3733 -> 2279 s, shuffle 31.97 -> 33.04 GB, spill 13.31 -> 0.00 GB, read 2.32 -> 2.32 GB, longest task 66 -> 19 s, peak JVM execution memory of a task 1107 -> 973 MB; with hot keys, at 1 GB of input CPU 807 -> 646 s, shuffle 5.22 -> 5.41 GB, spill 1.54 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 44 -> 21 s, peak JVM execution memory of a task 1040 -> 235 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import plain_text, ratio_2dp
 from shelfwise.operators import advertising as ad
+from shelfwise.operators.frames import deal_out
 from shelfwise.session import checkpoint_root
 from shelfwise.sources import read_table
 
@@ -153,10 +154,15 @@ def rep_daily_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_key_problems(spark: SparkSession, root: str) -> DataFrame:
-    """Keys on more than one line of a file, with the number of distinct whole lines."""
+    """Keys on more than one line of a file, with the number of distinct whole lines.
+
+    Few lines repeat, so counting them where they are read would hold nearly all of
+    them in memory. They are dealt out first, by the whole line: a key with many
+    different lines is spread, too.
+    """
     rows = read_table(spark, root, SNAPSHOTS)
     keys = ["file_name"] + ad.SLICE_KEYS
-    per_line = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+    per_line = deal_out(rows, rows.count(), *rows.columns).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
     per_key = per_line.groupBy(*keys).agg(
         F.sum("n").cast("bigint").alias("lines"), F.count(F.lit(1)).cast("bigint").alias("distinct_lines")
     )

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from functools import reduce
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.operators import advertising as ad
 from shelfwise.operators import frames
@@ -79,3 +81,18 @@ def test_weekly_rows_are_not_copied_to_every_task(spark, tmp_path):
     assert joins(phrase).count("BroadcastHashJoin") <= 1
     assert exact.count() == 1
     assert phrase.count() == 11
+
+
+def test_lines_are_dealt_out_before_repeats_are_counted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "PARTITION_ROWS", 20)
+    lines = snapshots(spark)
+    one = lambda n: lines.where(f"file_name = 'a.txt' AND search_term = 'term {n}'")
+    nameless = one(3).withColumn("campaign", F.lit(None).cast("string"))
+    more = [one(1), one(2).withColumn("clicks", F.lit(None).cast("bigint")), nameless, nameless]
+    reduce(type(lines).unionAll, [lines, *more]).write.parquet(table_path(str(tmp_path), SNAPSHOTS))
+    found = advertising.snapshot_key_problems(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Aggregate") < plan.rindex("REPARTITION_BY_NUM") < plan.rindex("FileScan")
+    assert re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan) == ["31"]
+    assert sorted((r.search_term, r.campaign, r.lines, r.distinct_lines, r.conflicting) for r in found.collect()) == [
+        ("term 1", "c", 2, 1, False), ("term 2", "c", 2, 2, True), ("term 3", None, 2, 1, False)]
